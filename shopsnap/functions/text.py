@@ -25,7 +25,7 @@ ZIP_REGIONS = (
 ZIP_REGION_OTHER = "Unknown"
 
 # A cart date is a text starting yyyy-MM-dd, alone or followed by 'T' or a space.
-CART_DATE_PATTERN = r"^(\d{4}-\d{2}-\d{2})(?:[T ][\s\S]*)?$"
+CART_DATE_PATTERN = r"^(\d{4}-\d{2}-\d{2})(?:[T ][\s\S]*)?\z"
 
 
 def _col(c: Column | str) -> Column:

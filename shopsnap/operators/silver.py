@@ -1,15 +1,15 @@
 """Silver: typed, flat, one row per entity and snapshot.
 
 Validity filters run before deduplication, so an invalid correction leaves the
-older valid delivery in place.  Ties on ingestion time are broken by the record
-hash, so reruns pick the same winner.
+older valid delivery in place.  Deliveries tied on ingestion time are ranked by
+their cleaned values, so reruns pick the same winner.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shopsnap.functions.paths import ts_literal
@@ -27,7 +27,14 @@ from shopsnap.functions.text import (
 from shopsnap.operators.latest import latest_per
 from shopsnap.schemas import table_spec
 
-_LATEST = ["ingestion_ts", "_record_hash"]
+# Latest delivery first; among deliveries of the same time, the greatest cleaned
+# values win, compared column by column with NULLs lowest.  The order is total
+# on everything that reaches the output, so reruns pick the same row.
+_PRODUCT_ORDER = ["ingestion_ts", "title", "price", "category", "description", "image_url",
+                  "rating_rate", "rating_count"]
+_USER_ORDER = ["ingestion_ts", "email", "username", "phone", "first_name", "last_name", "city",
+               "street", "street_number", "zipcode", "latitude", "longitude"]
+_CART_ORDER = ["ingestion_ts", "user_id", "cart_date", "_lines_key"]
 
 
 def _conform(df: DataFrame, name: str) -> DataFrame:
@@ -57,7 +64,7 @@ def filter_valid_products(df: DataFrame) -> DataFrame:
 
 def silver_products(bronze: DataFrame, now: dt.datetime) -> DataFrame:
     df = filter_valid_products(flatten_products(bronze))
-    df = latest_per(df, ["product_id", "snapshot_date"], _LATEST)
+    df = latest_per(df, ["product_id", "snapshot_date"], _PRODUCT_ORDER)
     df = df.withColumns({"price_band": price_band("price"), "_silver_at": ts_literal(now)})
     return _conform(df, "products")
 
@@ -81,7 +88,7 @@ def flatten_users(bronze: DataFrame) -> DataFrame:
 
 
 def silver_users(bronze: DataFrame, now: dt.datetime) -> DataFrame:
-    df = latest_per(flatten_users(bronze), ["user_id", "snapshot_date"], _LATEST)
+    df = latest_per(flatten_users(bronze), ["user_id", "snapshot_date"], _USER_ORDER)
     df = df.withColumns({
         "full_name": full_name("first_name", "last_name"),
         "email_is_valid": email_is_valid("email"),
@@ -91,12 +98,21 @@ def silver_users(bronze: DataFrame, now: dt.datetime) -> DataFrame:
     return _conform(df, "users")
 
 
+def lines_key(products: Column) -> Column:
+    """Canonical text of a cart's lines ('productId:quantity' joined by ',', '~' for NULL)."""
+    def line(x):
+        return F.concat_ws(":", F.coalesce(x["productId"].cast("string"), F.lit("~")),
+                           F.coalesce(x["quantity"].cast("string"), F.lit("~")))
+    return F.array_join(F.transform(products, line), ",")
+
+
 def type_carts(bronze: DataFrame) -> DataFrame:
     return bronze.select(
         as_int("id").alias("cart_id"),
         as_int("userId").alias("user_id"),
         cart_date("date").alias("cart_date"),
         "products", "snapshot_date", "ingestion_ts", "_record_hash",
+        lines_key(F.col("products")).alias("_lines_key"),
     ).filter(F.col("cart_id").isNotNull() & F.col("user_id").isNotNull())
 
 
@@ -120,7 +136,7 @@ def explode_cart_items(carts: DataFrame) -> DataFrame:
 
 
 def silver_cart_items(bronze: DataFrame, now: dt.datetime) -> DataFrame:
-    carts = latest_per(type_carts(bronze), ["cart_id", "snapshot_date"], _LATEST)
+    carts = latest_per(type_carts(bronze), ["cart_id", "snapshot_date"], _CART_ORDER)
     items = explode_cart_items(carts).withColumn("_silver_at", ts_literal(now))
     return _conform(items, "cart_items")
 
