@@ -111,8 +111,9 @@ def feed_listing(feeds: Mapping[str, DataFrame], path_col: str = "source_path")
     return listing
 
 
-def check_ready(listing: DataFrame, root: str = DEFAULT_ROOT, domains: Sequence[str] = tuple(DOMAINS)) -> None:
-    ready = raw_zone_readiness(listing, root, domains).collect()
+def check_ready(listing: DataFrame, root: str = DEFAULT_ROOT, domains: Sequence[str] = tuple(DOMAINS),
+                suffix: str = ".json") -> None:
+    ready = raw_zone_readiness(listing, root, domains, suffix).collect()
     missing = [r.domain for r in ready if not r.ready]
     if missing:
         raise RawZoneNotReady("no raw JSON object for: " + ", ".join(missing))
@@ -126,12 +127,13 @@ def run_full_build(
     *,
     raw_root: str = DEFAULT_ROOT,
     listing: DataFrame | None = None,
+    ready_suffix: str = ".json",
 ) -> DataFrame:
     """Readiness, Bronze for every domain, Silver, Gold, then the health report.
 
     Raises when a domain has no raw object or when the health check fails.
     """
-    check_ready(listing if listing is not None else feed_listing(feeds), raw_root, list(feeds))
+    check_ready(listing if listing is not None else feed_listing(feeds), raw_root, list(feeds), ready_suffix)
     for domain in DOMAINS:
         bronze_ingest(warehouse, domain, feeds[domain], now, batch_id)
     build_silver(warehouse, now)

@@ -41,3 +41,9 @@ def rename(spark: SparkSession, src: str, dst: str) -> bool:
     _, q = _fs_path(spark, dst)
     fs.mkdirs(q.getParent())
     return bool(fs.rename(p, q))
+
+
+def qualify(spark: SparkSession, path: str) -> str:
+    """The fully qualified form of a path (scheme and authority included)."""
+    fsys, p = _fs_path(spark, path)
+    return str(fsys.makeQualified(p).toString())
