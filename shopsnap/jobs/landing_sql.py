@@ -32,7 +32,7 @@ EXPAND_INGEST_REQUESTS_SQL = f"""WITH base AS (
               ELSE snapshot_date END AS snapshot_date,
          CASE WHEN domains IS NULL OR domains = '' THEN 'products,users,carts' ELSE domains END AS domains,
          CASE WHEN cart_limit IS NULL OR cart_limit = '' THEN '0' ELSE cart_limit END AS cart_limit,
-         epoch_ms(received_at) AS ingestion_ts
+         epoch_us(received_at) // 1000 AS ingestion_ts
   FROM ingest_requests),
 items AS (
   SELECT b.*, r.range::INTEGER AS item_no, string_split(b.domains, ',')[r.range] AS item

@@ -20,6 +20,7 @@ nothing; only the partitions a branch changes are stored twice.
 
 from __future__ import annotations
 
+import datetime as dt
 import uuid
 from collections.abc import Sequence
 
@@ -116,6 +117,32 @@ class Warehouse:
         # Distinct partition values of one batch: bounded by the snapshot calendar.
         return [r[0] for r in staged.select(spec.partition_by).distinct().collect()]
 
+    def _listed(self, spec: TableSpec) -> list:
+        """Partition values of the table on this branch, typed, from the folder listing."""
+        dtype = spec.schema[spec.partition_by].dataType.simpleString()
+        out = []
+        for v in self._partition_values(self._dir(spec, self.branch), spec.partition_by):
+            if v == "__HIVE_DEFAULT_PARTITION__":
+                out.append(None)
+            else:
+                out.append(dt.date.fromisoformat(v) if dtype == "date" else v)
+        return sorted(out, key=lambda x: (x is None, x))
+
+    def _create(self, df: DataFrame, spec: TableSpec, check_keys: bool) -> list:
+        """First write of a table straight from the plan; returns its partitions.
+
+        Key uniqueness is checked on the written files; a table failing it is
+        removed again (it was created by this call).
+        """
+        self._write_new(df, spec, "errorifexists")
+        if check_keys:
+            written = self._read_dir(spec, self._dir(spec, self.branch))
+            dup = written.groupBy(*spec.keys).count().filter(F.col("count") > 1).limit(1).collect()
+            if dup:
+                fs.delete_own(self.spark, self._dir(spec, self.branch))
+                raise DuplicateKeys(f"{spec.layer}.{spec.name}: batch holds several rows for key {dup[0][:-1]}")
+        return self._listed(spec) if spec.partition_by else []
+
     def _write_new(self, df: DataFrame, spec: TableSpec, mode: str) -> None:
         writer = df.write.mode(mode)
         if spec.partition_by:
@@ -142,14 +169,13 @@ class Warehouse:
         """
         spec = table_spec(layer, name)
         keys = list(spec.keys)
+        if not self.exists(layer, name):
+            return self._create(self._conform(df, spec), spec, check_keys=False)
         staged, stage_path = self._stage(self._conform(df, spec), f"{layer}-{name}")
         try:
             touched = self._touched(staged, spec)
             if not touched:
                 return []
-            if not self.exists(layer, name):
-                self._write_new(staged, spec, "errorifexists")
-                return touched
             target = self.read(layer, name, touched)
             new = staged.join(target.select(*keys), keys, "left_anti")
             if self.branch == MAIN:
@@ -180,6 +206,8 @@ class Warehouse:
         """
         spec = table_spec(layer, name)
         keys = list(spec.keys)
+        if not self.exists(layer, name):
+            return self._create(self._conform(df, spec), spec, check_keys=True)
         staged, stage_path = self._stage(self._conform(df, spec), f"{layer}-{name}")
         try:
             dup = staged.groupBy(*keys).count().filter(F.col("count") > 1).limit(1).collect()
@@ -188,9 +216,6 @@ class Warehouse:
             touched = self._touched(staged, spec)
             if not touched:
                 return []
-            if not self.exists(layer, name):
-                self._write_new(staged, spec, "errorifexists")
-                return touched
             target = self.read(layer, name, touched)
             kept = target.join(staged.select(*keys), keys, "left_anti")
             merged, merged_path = self._stage(kept.unionByName(staged), f"{layer}-{name}-merged")
