@@ -80,3 +80,9 @@ def backfill_and_build(spark: SparkSession, data_dir: str, now: dt.datetime = DE
     root = new_run_dir(spark, "backfill-raw")
     return backfill.backfill_and_build(spark, feeds(spark, data_dir), root,
                                        fresh_warehouse(spark, "backfill"), now)
+
+
+def late_deliveries(spark: SparkSession, data_dir: str, root: str = zone.DEFAULT_ROOT,
+                    now: dt.datetime = DEFAULT_NOW) -> DataFrame:
+    """Objects per domain and snapshot with the lateness of the last delivery, latest first."""
+    return zone.late_deliveries(load(spark, data_dir, "raw_objects"), root, now)

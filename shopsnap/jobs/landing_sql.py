@@ -77,3 +77,11 @@ weeks AS (SELECT range AS week_no FROM range(1, 27))
 SELECT (DATE '2024-06-30' - INTERVAL (7 * (26 - week_no)) DAY)::DATE AS snapshot_date, week_no::INTEGER AS week_no,
   id, userId, date, products
 FROM ranked JOIN weeks ON rk <= greatest(1, round_even(7 * week_no / 26.0, 0))"""
+
+LATE_DELIVERIES_SQL = f"""WITH meta AS (
+  SELECT domain, snapshot_date, ingestion_ts FROM ({PATH_METADATA_SQL}) WHERE NOT used_fallback)
+SELECT domain, snapshot_date, count(*)::BIGINT AS n_objects, min(ingestion_ts) AS first_ingestion,
+  max(ingestion_ts) AS last_ingestion,
+  max(floor((epoch_us(ingestion_ts) - epoch_us(snapshot_date::TIMESTAMP)) / 86400000000))::BIGINT AS max_days_late
+FROM meta GROUP BY domain, snapshot_date
+ORDER BY max_days_late DESC NULLS LAST, domain ASC NULLS LAST, snapshot_date ASC NULLS LAST"""

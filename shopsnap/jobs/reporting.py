@@ -124,3 +124,8 @@ def price_movers(spark: SparkSession, data_dir: str, n: int = 15) -> DataFrame:
 def category_revenue_delta(spark: SparkSession, data_dir: str) -> DataFrame:
     """Month-over-month revenue change per category."""
     return reports.category_revenue_delta(Layers(spark, data_dir).sales_by_category_month)
+
+
+def price_band_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly mix of products by price band."""
+    return reports.price_band_mix(Layers(spark, data_dir).silver_products)

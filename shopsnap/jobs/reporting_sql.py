@@ -99,3 +99,13 @@ FROM (SELECT category, snapshot_month, revenue,
              lag(revenue) OVER (PARTITION BY category ORDER BY snapshot_month) AS prev_revenue
       FROM g_category_month)
 ORDER BY category ASC NULLS LAST, snapshot_month ASC NULLS LAST"""
+
+PRICE_BAND_MIX_SQL = SILVER_CTES + f""", monthly AS (
+  SELECT strftime(snapshot_date, '%Y-%m') AS snapshot_month, price_band, product_id FROM s_products),
+per_band AS (SELECT snapshot_month, price_band, count(DISTINCT product_id)::BIGINT AS n_products
+             FROM monthly GROUP BY ALL),
+per_month AS (SELECT snapshot_month, count(DISTINCT product_id) AS total FROM monthly GROUP BY ALL)
+SELECT b.snapshot_month, b.price_band, b.n_products,
+  {ratio2('b.n_products * 100 * 100', 'm.total')} AS share_pct
+FROM per_band b JOIN per_month m USING (snapshot_month)
+ORDER BY b.snapshot_month ASC NULLS LAST, b.price_band ASC NULLS LAST"""

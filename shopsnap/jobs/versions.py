@@ -19,8 +19,10 @@ def _catalog(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _stored(spark: SparkSession, data_dir: str) -> v.VersionedTable:
+    """The catalogue stored as a versioned table of its own, registered under a fresh name."""
     path = new_run_dir(spark, "catalog")
-    return v.VersionedTable.create(spark, "catalog_states", f"{path}/catalog", _catalog(spark, data_dir))
+    name = "catalog_states_" + path.rsplit("-", 1)[-1]
+    return v.VersionedTable.create(spark, name, f"{path}/catalog", _catalog(spark, data_dir))
 
 
 def version_history(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -213,3 +213,20 @@ def category_revenue_delta(category_month: DataFrame) -> DataFrame:
         "prev_revenue", F.lag("revenue").over(w))
     df = df.withColumn("delta", diff2(F.col("revenue"), F.col("prev_revenue")))
     return df.orderBy(_asc("category"), _asc("snapshot_month"))
+
+
+def price_band_mix(products: DataFrame) -> DataFrame:
+    """Per month and price band: distinct products and their share of the month's products.
+
+    The share uses each month's distinct product count; a product whose price
+    crossed a band boundary within the month counts in both bands.
+    """
+    monthly = products.select(F.date_format("snapshot_date", "yyyy-MM").alias("snapshot_month"),
+                              "price_band", "product_id")
+    per_band = monthly.groupBy("snapshot_month", "price_band").agg(
+        F.count_distinct("product_id").alias("n_products"))
+    per_month = monthly.groupBy("snapshot_month").agg(F.count_distinct("product_id").alias("_month_total"))
+    out = per_band.join(per_month, "snapshot_month").withColumn(
+        "share_pct", ratio2(F.col("n_products") * F.lit(100), F.col("_month_total")))
+    return out.select("snapshot_month", "price_band", "n_products", "share_pct").orderBy(
+        _asc("snapshot_month"), _asc("price_band"))

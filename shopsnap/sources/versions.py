@@ -79,7 +79,8 @@ class VersionedTable:
         data_cols = [c for c in states.columns if c not in VERSION_COLUMNS]
         ordered = states.select(*data_cols, "_committed_at", "_branch", "_version")
         ddl = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in ordered.schema.fields)
-        spark.sql(f"DROP TABLE IF EXISTS {name}")
+        if spark.catalog.tableExists(name):
+            raise ValueError(f"table {name} already exists")
         spark.sql(f"CREATE TABLE {name} ({ddl}) USING parquet PARTITIONED BY (_branch, _version) "
                   f"LOCATION '{path}'")
         table = cls(spark, name, path)

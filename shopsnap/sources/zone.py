@@ -73,3 +73,22 @@ def path_metadata(listing: DataFrame, root: str, now: dt.datetime) -> DataFrame:
     df = listing.filter(_is_json()).select("path", path_domain("path", root).alias("domain"))
     df = with_path_metadata(df, "path", now, flag="used_fallback")
     return df.select("path", "domain", "snapshot_date", "ingestion_ts", "used_fallback")
+
+
+def late_deliveries(listing: DataFrame, root: str, now: dt.datetime) -> DataFrame:
+    """Per domain and snapshot: how many JSON objects arrived and how late the last one came.
+
+    Lateness is the ingestion time in the key against the snapshot's own date
+    (midnight UTC), in whole days; keys without a usable date are left out.
+    Sorted by the greatest lateness first.
+    """
+    meta = path_metadata(listing, root, now).filter(~F.col("used_fallback"))
+    late_days = F.floor((F.unix_micros("ingestion_ts") - F.unix_micros(F.to_timestamp("snapshot_date")))
+                        / F.lit(86_400_000_000)).cast("bigint")
+    return meta.groupBy("domain", "snapshot_date").agg(
+        F.count(F.lit(1)).alias("n_objects"),
+        F.min("ingestion_ts").alias("first_ingestion"),
+        F.max("ingestion_ts").alias("last_ingestion"),
+        F.max(late_days).alias("max_days_late"),
+    ).orderBy(F.col("max_days_late").desc_nulls_last(), F.col("domain").asc_nulls_last(),
+              F.col("snapshot_date").asc_nulls_last())

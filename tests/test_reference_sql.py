@@ -55,6 +55,8 @@ CASES = {
     "read_branch": (versions.read_branch, versions_sql.READ_BRANCH_SQL),
     "append_branch_version": (versions.append_branch_version, versions_sql.APPEND_BRANCH_VERSION_SQL),
     "add_catalog_column": (versions.add_catalog_column, versions_sql.ADD_CATALOG_COLUMN_SQL),
+    "late_deliveries": (landing.late_deliveries, landing_sql.LATE_DELIVERIES_SQL),
+    "price_band_mix": (reporting.price_band_mix, reporting_sql.PRICE_BAND_MIX_SQL),
 }
 
 # Reports whose order is part of the result.
@@ -62,7 +64,8 @@ ORDERED = {
     "recent_products", "recent_users", "recent_cart_items", "product_catalog", "customer_directory",
     "recent_fact_lines", "category_month_report", "region_month_report", "cross_domain_lines",
     "top_customers", "revenue_by_category_region", "category_price_profile", "monthly_revenue_trend",
-    "price_movers", "category_revenue_delta", "bronze_volumes", "version_history",
+    "price_movers", "category_revenue_delta", "bronze_volumes", "version_history", "late_deliveries",
+    "price_band_mix",
 }
 
 
