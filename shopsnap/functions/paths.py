@@ -68,13 +68,26 @@ def path_domain(path: Column | str, root: str) -> Column:
 
 
 def with_path_metadata(df, path_col: str, now: dt.datetime, *, flag: str | None = None):
-    """Add snapshot_date and ingestion_ts derived from ``path_col``, falling back to ``now``."""
-    snap = path_snapshot_date(path_col)
-    ing = path_ingestion_ts(path_col)
+    """Add snapshot_date and ingestion_ts derived from ``path_col``, falling back to ``now``.
+
+    Each pattern is extracted once into its own column, so the optimizer keeps
+    one regex evaluation per row instead of inlining it into every use.
+    """
+    p = _col(path_col)
+    df = df.withColumns({
+        "_snap_text": F.regexp_extract(p, SNAPSHOT_PATTERN, 1),
+        "_ms_text": F.regexp_extract(p, INGESTION_PATTERN, 1),
+    })
+    df = df.withColumns({
+        "_snap": F.try_to_date(F.col("_snap_text"), "yyyy-MM-dd"),
+        "_ms": F.col("_ms_text").try_cast("bigint"),
+    })
+    ms = F.when(F.col("_ms").between(-_MAX_MILLIS, _MAX_MILLIS), F.col("_ms"))
+    df = df.withColumn("_ing", F.timestamp_millis(ms))
     cols = {
-        "snapshot_date": F.coalesce(snap, date_literal(now)),
-        "ingestion_ts": F.coalesce(ing, ts_literal(now)),
+        "snapshot_date": F.coalesce(F.col("_snap"), date_literal(now)),
+        "ingestion_ts": F.coalesce(F.col("_ing"), ts_literal(now)),
     }
     if flag:
-        cols[flag] = snap.isNull() | ing.isNull()
-    return df.withColumns(cols)
+        cols[flag] = F.col("_snap").isNull() | F.col("_ing").isNull()
+    return df.withColumns(cols).drop("_snap_text", "_ms_text", "_snap", "_ms", "_ing")
