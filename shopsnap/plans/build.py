@@ -21,8 +21,10 @@ from shopsnap.operators import gold, silver
 from shopsnap.operators.bronze import bronze_records
 from shopsnap.operators.quality import assert_healthy, table_health
 from shopsnap.schemas import DOMAINS, domain_spec
+from shopsnap.sources import fs
+from shopsnap.sources.raw import read_raw_json
 from shopsnap.sources.tables import Warehouse
-from shopsnap.sources.zone import DEFAULT_ROOT, raw_zone_readiness
+from shopsnap.sources.zone import DEFAULT_ROOT, list_objects, raw_zone_readiness
 
 GOLD_ORDER = (
     "dim_products", "dim_users", "fact_cart_items", "agg_sales_by_category_month",
@@ -42,6 +44,42 @@ def bronze_ingest(
     warehouse.insert_only(bronze_records(records, domain, now, batch_id), "bronze", spec.bronze_table)
 
 
+def set_aside_path(warehouse: Warehouse) -> str:
+    return f"{warehouse.root}/_rejected"
+
+
+def bronze_ingest_raw(
+    warehouse: Warehouse, raw_root: str, domain: str, now: dt.datetime, batch_id: str = "manual",
+    glob: str = "*.json",
+) -> list:
+    """Read a domain's raw objects, set unreadable ones aside, load the rest insert-only.
+
+    A missing or empty raw folder is a no-op.  Unreadable objects are appended
+    to ``<warehouse>/_rejected`` with their key metadata and size.  Returns the
+    touched snapshot dates.
+    """
+    records, rejected = read_raw_json(warehouse.spark, raw_root, domain, glob)
+    rejected.withColumn("_batch_id", F.lit(batch_id)).write.mode("append").parquet(set_aside_path(warehouse))
+    spec = domain_spec(domain)
+    return warehouse.insert_only(bronze_records(records, domain, now, batch_id), "bronze", spec.bronze_table)
+
+
+def run_full_build_from_raw(
+    warehouse: Warehouse, raw_root: str, now: dt.datetime, batch_id: str = "manual", glob: str = "*.json",
+) -> DataFrame:
+    """The whole batch flow from a raw zone of JSON-array objects: readiness over the full
+    listing, Bronze with set-aside for every domain, Silver, Gold and the health report."""
+    listing = list_objects(warehouse.spark, raw_root, glob)
+    check_ready(listing, fs.qualify(warehouse.spark, raw_root), tuple(DOMAINS), glob.lstrip("*"))
+    for domain in DOMAINS:
+        bronze_ingest_raw(warehouse, raw_root, domain, now, batch_id, glob)
+    build_silver(warehouse, now)
+    build_gold(warehouse)
+    report = table_health(warehouse)
+    assert_healthy(report)
+    return report
+
+
 def build_silver(
     warehouse: Warehouse, now: dt.datetime, snapshots: Sequence[dt.date] | None = None
 ) -> None:

@@ -226,3 +226,40 @@ def test_versioned_append_keeps_old_states(spark):
     assert hist == [("main", 1, 1), ("trial", 2, 2), ("trial", 3, 2)]
     widened = table.add_columns("currency STRING")
     assert widened.filter(F.col("currency").isNotNull()).count() == 0 and widened.count() == 5
+
+
+def test_full_build_from_a_raw_zone_sets_bad_objects_aside(spark):
+    from shopsnap.plans.build import run_full_build_from_raw, set_aside_path
+
+    raw = scratch()
+    bodies = {
+        "products": '[{"id": 1, "title": "T", "price": 5.0, "category": "c", "rating": {"rate": 4.0, "count": 1}}]',
+        "users": '[{"id": 7, "email": "a@b.io", "name": {"firstname": "a", "lastname": "b"},'
+                 ' "address": {"zipcode": "12345"}}]',
+        "carts": '[{"id": 3, "userId": 7, "date": "2024-01-05", "products": [{"productId": 1, "quantity": 2}]}]',
+    }
+    for domain, body in bodies.items():
+        folder = os.path.join(raw, domain, "snapshot_date=2024-01-07", "ingestion_ts=1704607200000")
+        os.makedirs(folder)
+        with open(os.path.join(folder, f"{domain}.json"), "w") as f:
+            f.write(body)
+        with open(os.path.join(folder, f"{domain}_bad.json"), "w") as f:
+            f.write('[{"id": 1,')
+    wh = Warehouse(spark, scratch())
+    report = {(r.layer, r.table_name): r.n_rows for r in run_full_build_from_raw(wh, raw, NOW).collect()}
+    assert report[("gold", "fact_cart_items")] == 1 and report[("bronze", "carts_raw")] == 1
+    fact = wh.read("gold", "fact_cart_items").first()
+    assert (fact.line_revenue, fact.us_region) == (10.0, "East")
+    assert spark.read.parquet(set_aside_path(wh)).count() == 3
+
+
+def test_replayed_content_keeps_cross_run_history(spark):
+    wh = Warehouse(spark, scratch())
+    a, b = product(1, 1.0, "a", "2024-01-07", hour=6), product(1, 2.0, "a", "2024-01-07", hour=7)
+    a_again = product(1, 1.0, "a", "2024-01-07", hour=8)
+    for batch in ([a], [b], [a_again]):
+        wh.insert_only(bronze_records(frame(spark, "products", batch), "products", NOW), "bronze", "products_raw")
+    latest = silver.silver_products(wh.read("bronze", "products_raw"), NOW).collect()
+    assert [r.price for r in latest] == [2.0]
+    one_batch = bronze_records(frame(spark, "products", [a, b, a_again]), "products", NOW)
+    assert [r.price for r in silver.silver_products(one_batch, NOW).collect()] == [1.0]

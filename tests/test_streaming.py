@@ -44,7 +44,9 @@ def test_payload_dedupe_forgets_after_the_retention(spark):
     src, out, ck = (tempfile.mkdtemp(prefix=p) for p in ("resp-", "out-", "ck-"))
     ddl = "domain STRING, snapshot_date DATE, ingestion_ts BIGINT, status INT, content_type STRING, body STRING"
     d = dt.date(2024, 1, 7)
-    arrivals = [("A", 0), ("A", 10), ("B", 40), ("A", 45)]
+    # State is evicted at the end of a micro-batch, after that batch's rows were checked: A's
+    # state (first seen on day 0) is gone once a batch has run with the watermark past day 15.
+    arrivals = [("A", 0), ("A", 10), ("B", 40), ("A", 45), ("C", 50), ("A", 55)]
     for i, (body, day) in enumerate(arrivals):
         rows = [("products", d, BASE_MS + day * DAY_MS, 200, "application/json", f'[{{"k": "{body}"}}]')]
         folder = os.path.join(src, f"batch={i:03d}")
@@ -57,4 +59,4 @@ def test_payload_dedupe_forgets_after_the_retention(spark):
     (dedupe_payload_stream(stream).writeStream.format("parquet").option("path", out)
      .option("checkpointLocation", ck).trigger(availableNow=True).start().awaitTermination())
     kept = sorted((r.body, (r.ingestion_ts - BASE_MS) // DAY_MS) for r in spark.read.parquet(out).collect())
-    assert kept == [('[{"k": "A"}]', 0), ('[{"k": "A"}]', 45), ('[{"k": "B"}]', 40)]
+    assert kept == [('[{"k": "A"}]', 0), ('[{"k": "A"}]', 55), ('[{"k": "B"}]', 40), ('[{"k": "C"}]', 50)]
