@@ -16,7 +16,8 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from shopsnap.operators import gold, silver
-from shopsnap.operators.bronze import bronze_records
+from shopsnap.functions.paths import with_path_metadata
+from shopsnap.operators.bronze import bronze_records, typed_records
 from shopsnap.session import new_run_dir
 from shopsnap.sources.tables import Warehouse
 
@@ -29,7 +30,19 @@ FEED_TABLES = {"products": "product_feed", "users": "user_feed", "carts": "cart_
 
 
 def load(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    return spark.read.parquet(f"{data_dir.rstrip('/')}/{table}.parquet")
+    """One input table, spread over the cluster's cores when its files give fewer partitions.
+
+    A table stored as a single file with one or two row groups is read by one
+    or two tasks, which would leave all per-row work before the first shuffle
+    (key parsing, hashing, cleaning) on one or two cores.  Such a table is
+    small by definition, so a round-robin shuffle of it is cheap; a large
+    table arrives in many files and is read as it is.
+    """
+    df = spark.read.parquet(f"{data_dir.rstrip('/')}/{table}.parquet")
+    cores = spark.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        df = df.repartition(cores)
+    return df
 
 
 def feeds(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
@@ -60,17 +73,21 @@ class Layers:
     def bronze(self, domain: str) -> DataFrame:
         return bronze_records(self.feeds[domain], domain, self.now, self.batch_id)
 
+    def records(self, domain: str) -> DataFrame:
+        """Typed records with snapshot and ingestion time: all Silver needs (no hash, no shuffle)."""
+        return with_path_metadata(typed_records(self.feeds[domain], domain), "_source_file", self.now)
+
     @cached_property
     def silver_products(self) -> DataFrame:
-        return silver.silver_products(self.bronze("products"), self.now)
+        return silver.silver_products(self.records("products"), self.now)
 
     @cached_property
     def silver_users(self) -> DataFrame:
-        return silver.silver_users(self.bronze("users"), self.now)
+        return silver.silver_users(self.records("users"), self.now)
 
     @cached_property
     def silver_cart_items(self) -> DataFrame:
-        return silver.silver_cart_items(self.bronze("carts"), self.now)
+        return silver.silver_cart_items(self.records("carts"), self.now)
 
     @cached_property
     def silver_carts(self) -> DataFrame:

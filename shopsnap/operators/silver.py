@@ -3,6 +3,11 @@
 Validity filters run before deduplication, so an invalid correction leaves the
 older valid delivery in place.  Deliveries tied on ingestion time are ranked by
 their cleaned values, so reruns pick the same winner.
+
+Input is Bronze, or any frame of source fields with ``snapshot_date`` and
+``ingestion_ts``: Bronze only drops exact repeats of a record within a
+snapshot, keeping the latest copy, which never changes the latest delivery
+per entity, so Silver computed from the parsed records directly is the same.
 """
 
 from __future__ import annotations
@@ -52,7 +57,7 @@ def flatten_products(bronze: DataFrame) -> DataFrame:
         F.col("image").alias("image_url"),
         F.col("rating.rate").alias("rating_rate"),
         as_int("rating.count").alias("rating_count"),
-        "snapshot_date", "ingestion_ts", "_record_hash",
+        "snapshot_date", "ingestion_ts",
     )
 
 
@@ -83,7 +88,7 @@ def flatten_users(bronze: DataFrame) -> DataFrame:
         trim_spaces("address.zipcode").alias("zipcode"),
         F.col("address.geolocation.lat").try_cast("double").alias("latitude"),
         F.col("address.geolocation.long").try_cast("double").alias("longitude"),
-        "snapshot_date", "ingestion_ts", "_record_hash",
+        "snapshot_date", "ingestion_ts",
     ).filter(F.col("user_id").isNotNull())
 
 
@@ -111,7 +116,7 @@ def type_carts(bronze: DataFrame) -> DataFrame:
         as_int("id").alias("cart_id"),
         as_int("userId").alias("user_id"),
         cart_date("date").alias("cart_date"),
-        "products", "snapshot_date", "ingestion_ts", "_record_hash",
+        "products", "snapshot_date", "ingestion_ts",
         lines_key(F.col("products")).alias("_lines_key"),
     ).filter(F.col("cart_id").isNotNull() & F.col("user_id").isNotNull())
 
