@@ -7,8 +7,24 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StructType
 
 
+def _in_order(dtype: DataType) -> bool:
+    """True when every struct inside ``dtype`` already has its fields sorted by name."""
+    if isinstance(dtype, StructType):
+        names = [f.name for f in dtype.fields]
+        return names == sorted(names) and all(_in_order(f.dataType) for f in dtype.fields)
+    if isinstance(dtype, ArrayType):
+        return _in_order(dtype.elementType)
+    return True
+
+
 def _canonical(expr: Column, dtype: DataType) -> Column:
-    """Rebuild structs with fields sorted by name, recursively, so field order never matters."""
+    """Rebuild structs with fields sorted by name, recursively, so field order never matters.
+
+    Values already in that order are passed through untouched (no per-element
+    rebuild of arrays).
+    """
+    if _in_order(dtype):
+        return expr
     if isinstance(dtype, StructType):
         fields = sorted(dtype.fields, key=lambda f: f.name)
         rebuilt = F.struct(*[_canonical(expr[f.name], f.dataType).alias(f.name) for f in fields])

@@ -263,3 +263,18 @@ def test_replayed_content_keeps_cross_run_history(spark):
     assert [r.price for r in latest] == [2.0]
     one_batch = bronze_records(frame(spark, "products", [a, b, a_again]), "products", NOW)
     assert [r.price for r in silver.silver_products(one_batch, NOW).collect()] == [1.0]
+
+
+def test_correction_removing_a_line_keeps_the_stored_line_but_not_in_the_header(spark):
+    wh = Warehouse(spark, scratch())
+    first = [cart(1, 5, "2024-01-07", [(7, 1), (8, 2)], hour=6)]
+    correction = [cart(1, 5, "2024-01-07", [(7, 4)], hour=7)]
+    for batch in (first, correction):
+        wh.insert_only(bronze_records(frame(spark, "carts", batch), "carts", NOW), "bronze", "carts_raw")
+        items = silver.silver_cart_items(wh.read("bronze", "carts_raw"), NOW)
+        wh.upsert(items, "silver", "cart_items")
+        wh.upsert(silver.cart_headers(items, NOW), "silver", "carts")
+    stored = sorted((r.product_id, r.quantity) for r in wh.read("silver", "cart_items").collect())
+    header = wh.read("silver", "carts").first()
+    assert stored == [(7, 4), (8, 2)]
+    assert (header.n_distinct_products, header.total_quantity) == (1, 4)
