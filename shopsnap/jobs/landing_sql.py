@@ -22,7 +22,8 @@ FROM (VALUES ('products'), ('users'), ('carts')) d(domain)
 LEFT JOIN (SELECT {_DOMAIN} AS domain, count(*) AS n FROM raw_objects
            WHERE starts_with(path, '{RAW_ROOT}') AND ends_with(path, '.json') GROUP BY 1) c USING (domain)"""
 
-DETECT_NEW_OBJECTS_SQL = """SELECT path, modificationTime, max(modificationTime) OVER () AS new_mark
+DETECT_NEW_OBJECTS_SQL = """SELECT path, modificationTime AT TIME ZONE 'UTC' AS modificationTime,
+  max(modificationTime) OVER () AT TIME ZONE 'UTC' AS new_mark
 FROM raw_objects
 WHERE ends_with(path, '.json') AND modificationTime > TIMESTAMPTZ '1970-01-01 00:00:00+00'"""
 

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 _BRANCH_HEAD = "(SELECT max(_version) FROM catalog_versions WHERE _branch = 'price-trial')"
 
-VERSION_HISTORY_SQL = """SELECT _branch, _version, max(_committed_at) AS committed_at, count(*)::BIGINT AS n_rows
+VERSION_HISTORY_SQL = """SELECT _branch, _version, max(_committed_at) AT TIME ZONE 'UTC' AS committed_at,
+  count(*)::BIGINT AS n_rows
 FROM catalog_versions GROUP BY _branch, _version ORDER BY _version"""
 
 READ_AT_VERSION_SQL = """SELECT product_id, title, category, price FROM catalog_versions WHERE _version = 5"""
@@ -18,9 +19,9 @@ READ_BRANCH_SQL = f"""SELECT product_id, title, category, price FROM catalog_ver
 APPEND_BRANCH_VERSION_SQL = f"""SELECT product_id, title, category,
   round(price::DECIMAL(20,9) * 1.1, 2)::DOUBLE AS price, 'price-trial' AS _branch,
   (SELECT max(_version) + 1 FROM catalog_versions)::BIGINT AS _version,
-  TIMESTAMPTZ '2024-06-15 12:00:00+00' AS _committed_at
+  TIMESTAMP '2024-06-15 12:00:00' AS _committed_at
 FROM catalog_versions WHERE _version = {_BRANCH_HEAD}"""
 
-ADD_CATALOG_COLUMN_SQL = """SELECT product_id, title, category, price, _branch, _version, _committed_at,
-  NULL::VARCHAR AS currency
+ADD_CATALOG_COLUMN_SQL = """SELECT product_id, title, category, price, _branch, _version,
+  _committed_at AT TIME ZONE 'UTC' AS _committed_at, NULL::VARCHAR AS currency
 FROM catalog_versions"""
