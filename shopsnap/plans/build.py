@@ -48,6 +48,26 @@ def set_aside_path(warehouse: Warehouse) -> str:
     return f"{warehouse.root}/_rejected"
 
 
+REJECTED_DDL = ("_batch_id STRING, domain STRING, path STRING, snapshot_date DATE, ingestion_ts BIGINT, "
+                "n_bytes BIGINT, reason STRING")
+
+
+def rejected_objects(warehouse: Warehouse) -> DataFrame:
+    """The objects Bronze runs (batch and streaming) set aside, one row per object and run.
+
+    Gives the run (``batch_id``), domain, object key, snapshot and ingestion
+    (epoch ms) from the key, size in bytes and the reason, so the objects can be
+    fixed at the source and landed again.  Empty when nothing was set aside.
+    """
+    spark = warehouse.spark
+    path = set_aside_path(warehouse)
+    if not fs.exists(spark, path):
+        return spark.createDataFrame([], REJECTED_DDL).withColumnRenamed("_batch_id", "batch_id")
+    return spark.read.schema(REJECTED_DDL).parquet(path).select(
+        F.col("_batch_id").alias("batch_id"), "domain", "path", "snapshot_date", "ingestion_ts", "n_bytes",
+        "reason")
+
+
 def bronze_ingest_raw(
     warehouse: Warehouse, raw_root: str, domain: str, now: dt.datetime, batch_id: str = "manual",
     glob: str = "*.json",
@@ -55,10 +75,11 @@ def bronze_ingest_raw(
     """Read a domain's raw objects, set unreadable ones aside, load the rest insert-only.
 
     A missing or empty raw folder is a no-op.  Unreadable objects are appended
-    to ``<warehouse>/_rejected`` with their key metadata and size.  Returns the
+    to ``<warehouse>/_rejected`` with their key, key metadata, size and the
+    reason they were set aside.  Returns the
     touched snapshot dates.
     """
-    records, rejected = read_raw_json(warehouse.spark, raw_root, domain, glob)
+    records, rejected = read_raw_json(warehouse.spark, raw_root, domain, glob, detail=True)
     rejected.withColumn("_batch_id", F.lit(batch_id)).write.mode("append").parquet(set_aside_path(warehouse))
     spec = domain_spec(domain)
     return warehouse.insert_only(bronze_records(records, domain, now, batch_id), "bronze", spec.bronze_table)

@@ -251,6 +251,38 @@ def test_full_build_from_a_raw_zone_sets_bad_objects_aside(spark):
     fact = wh.read("gold", "fact_cart_items").first()
     assert (fact.line_revenue, fact.us_region) == (10.0, "East")
     assert spark.read.parquet(set_aside_path(wh)).count() == 3
+    from shopsnap.plans.build import rejected_objects
+
+    log = rejected_objects(wh).collect()
+    assert sorted((r.domain, r.path.split("/")[-1], r.reason, r.n_bytes) for r in log) == [
+        (d, f"{d}_bad.json", "truncated", 10) for d in ("carts", "products", "users")]
+    assert {(r.batch_id, r.snapshot_date, r.ingestion_ts) for r in log} == {
+        ("manual", dt.date(2024, 1, 7), 1704607200000)}
+
+
+def test_rejection_reasons(spark):
+    from shopsnap.plans.build import rejected_objects
+
+    # Made-up objects, one per way a delivered object can be unreadable.
+    root = scratch()
+    folder = os.path.join(root, "products", "snapshot_date=2024-01-07", "ingestion_ts=1704607200000")
+    os.makedirs(folder)
+    bodies = {"ok.json": '[{"id": 1, "price": 2.0}]', "blank.json": "", "spaces.json": "  \n",
+              "page.json": "  <html><body>Maintenance</body></html>", "cut.json": '[{"id": 1, "title": "T',
+              "object.json": '{"error": "not found"}', "scalar.json": "42", "text.json": "oops",
+              "numbers.json": "[1, 2]"}
+    for name, body in bodies.items():
+        with open(os.path.join(folder, name), "w") as f:
+            f.write(body)
+    records, rejected = read_raw_json(spark, root, "products", detail=True)
+    assert records.count() == 1
+    got = {r.path.rsplit("/", 1)[-1]: (r.reason, r.n_bytes) for r in rejected.collect()}
+    reasons = {"blank.json": "empty", "spaces.json": "empty", "page.json": "html", "cut.json": "truncated",
+               "object.json": "not_array", "scalar.json": "not_array", "text.json": "not_array",
+               "numbers.json": "not_records"}
+    assert got == {name: (why, len(bodies[name].encode())) for name, why in reasons.items()}
+    assert all(r.path.startswith("products/snapshot_date=2024-01-07/") for r in rejected.collect())
+    assert rejected_objects(Warehouse(spark, scratch())).count() == 0
 
 
 def test_replayed_content_keeps_cross_run_history(spark):
