@@ -11,13 +11,14 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopsnap.functions.paths import date_literal, path_snapshot_date
+from shopsnap.functions.paths import date_literal, path_ingestion_millis, path_snapshot_date
 from shopsnap.jobs.common import DEFAULT_BATCH, DEFAULT_NOW, Layers, feeds, fresh_warehouse, load
 from shopsnap.operators.quality import silver_violations as violations
 from shopsnap.operators.quality import table_health as health
 from shopsnap.plans import build
 from shopsnap.plans import poll
 from shopsnap.schemas import domain_spec
+from shopsnap.sources.tables import Warehouse
 from shopsnap.sources.zone import EPOCH
 
 # -- Bronze -----------------------------------------------------------------------------
@@ -178,6 +179,44 @@ def incremental_snapshot_refresh(spark: SparkSession, data_dir: str, snapshot: d
     return wh.read("gold", "agg_sales_by_category_month")
 
 
+def _split_last_delivery(frames: dict[str, DataFrame], now: dt.datetime):
+    """Per domain, the rows of each snapshot's last delivery apart from all earlier ones.
+
+    The last delivery is the greatest ingestion time in the key among the
+    snapshot's objects; the per-snapshot maximum is a partial aggregation, so
+    a snapshot holding most rows still ships one row per task.
+    """
+    early, last = {}, {}
+    for domain, df in frames.items():
+        keyed = df.withColumns({
+            "_snap": F.coalesce(path_snapshot_date("source_path"), date_literal(now)),
+            "_ms": F.coalesce(path_ingestion_millis("source_path"), F.lit(-1).cast("bigint")),
+        })
+        newest = keyed.groupBy("_snap").agg(F.max("_ms").alias("_last_ms"))
+        tagged = keyed.join(newest, "_snap").withColumn("_is_last", F.col("_ms") == F.col("_last_ms"))
+        last[domain] = tagged.filter("_is_last").select(*df.columns)
+        early[domain] = tagged.filter(~F.col("_is_last")).select(*df.columns)
+    return early, last
+
+
+def silver_change_log(spark: SparkSession, data_dir: str, now: dt.datetime = DEFAULT_NOW) -> DataFrame:
+    """Audit of Silver corrections: per upsert run, table and snapshot, keys replaced and inserted.
+
+    The warehouse is first built from every delivery but each snapshot's last
+    one (run ``initial``); the last deliveries then arrive as a correction run
+    (``last-deliveries``), whose Silver upserts replace the rows they correct
+    and insert the keys seen for the first time.
+    """
+    root = fresh_warehouse(spark, "change-log").root
+    wh = Warehouse(spark, root, change_log=True)
+    early, last = _split_last_delivery(feeds(spark, data_dir), now)
+    build.run_full_build(wh, early, now, "initial")
+    build.refresh_snapshots(wh, last, now, "last-deliveries")
+    return wh.changes().filter(F.col("layer") == "silver").select(
+        "batch_id", "table_name", F.col("partition_value").cast("date").alias("snapshot_date"),
+        "n_replaced", "n_inserted")
+
+
 def full_build_on_branch(spark: SparkSession, data_dir: str, branch: str = "etl-trial",
                          now: dt.datetime = DEFAULT_NOW) -> DataFrame:
     """Build main without the latest snapshot, then run the whole flow on a branch.

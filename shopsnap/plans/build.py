@@ -94,7 +94,7 @@ def run_full_build_from_raw(
     check_ready(listing, fs.qualify(warehouse.spark, raw_root), tuple(DOMAINS), glob.lstrip("*"))
     for domain in DOMAINS:
         bronze_ingest_raw(warehouse, raw_root, domain, now, batch_id, glob)
-    build_silver(warehouse, now)
+    build_silver(warehouse, now, batch_id=batch_id)
     build_gold(warehouse)
     report = table_health(warehouse)
     assert_healthy(report)
@@ -102,7 +102,8 @@ def run_full_build_from_raw(
 
 
 def build_silver(
-    warehouse: Warehouse, now: dt.datetime, snapshots: Sequence[dt.date] | None = None
+    warehouse: Warehouse, now: dt.datetime, snapshots: Sequence[dt.date] | None = None,
+    batch_id: str | None = None,
 ) -> None:
     """Upsert the four Silver tables from Bronze, for all or only the given snapshots.
 
@@ -113,12 +114,12 @@ def build_silver(
     def bronze(name: str) -> DataFrame:
         return warehouse.read("bronze", name, snapshots)
 
-    warehouse.upsert(silver.silver_products(bronze("products_raw"), now), "silver", "products")
-    warehouse.upsert(silver.silver_users(bronze("users_raw"), now), "silver", "users")
+    warehouse.upsert(silver.silver_products(bronze("products_raw"), now), "silver", "products", batch_id)
+    warehouse.upsert(silver.silver_users(bronze("users_raw"), now), "silver", "users", batch_id)
     items = silver.silver_cart_items(bronze("carts_raw"), now).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        warehouse.upsert(items, "silver", "cart_items")
-        warehouse.upsert(silver.cart_headers(items, now), "silver", "carts")
+        warehouse.upsert(items, "silver", "cart_items", batch_id)
+        warehouse.upsert(silver.cart_headers(items, now), "silver", "carts", batch_id)
     finally:
         items.unpersist()
 
@@ -195,7 +196,7 @@ def run_full_build(
     check_ready(listing if listing is not None else feed_listing(feeds), raw_root, list(feeds), ready_suffix)
     for domain in DOMAINS:
         bronze_ingest(warehouse, domain, feeds[domain], now, batch_id)
-    build_silver(warehouse, now)
+    build_silver(warehouse, now, batch_id=batch_id)
     build_gold(warehouse)
     report = table_health(warehouse)
     assert_healthy(report)
@@ -217,6 +218,6 @@ def refresh_snapshots(
         batch = bronze_records(records, domain, now, batch_id)
         touched.update(warehouse.insert_only(batch, "bronze", domain_spec(domain).bronze_table))
     if touched:
-        build_silver(warehouse, now, sorted(touched))
+        build_silver(warehouse, now, sorted(touched), batch_id)
         build_gold(warehouse)
     return sorted(touched)

@@ -12,6 +12,10 @@ Spark cannot overwrite a table it is reading, so every merge stages its input
 under ``<root>/_staging`` first, which also cuts the lineage and makes the merge
 survive lost executors.  Merges assume one writer per table at a time.
 
+With ``change_log`` on, every upsert also appends one row per touched
+partition to ``<table root>/_changes``: how many batch keys replaced a stored
+row and how many were inserted, to audit corrections.
+
 A ``branch`` other than ``main`` writes to ``<root>/_branches/<branch>`` and
 reads partition by partition: a partition the branch has written shadows the
 main one, every other partition is read from main.  Forking a branch copies
@@ -41,11 +45,16 @@ class DuplicateKeys(ValueError):
     pass
 
 
+CHANGES_DDL = ("batch_id STRING, layer STRING, table_name STRING, partition_value STRING, "
+               "n_replaced BIGINT, n_inserted BIGINT")
+
+
 class Warehouse:
-    def __init__(self, spark: SparkSession, root: str, branch: str = MAIN):
+    def __init__(self, spark: SparkSession, root: str, branch: str = MAIN, change_log: bool = False):
         self.spark = spark
         self.root = root.rstrip("/")
         self.branch = branch
+        self.change_log = change_log
 
     # -- locations -----------------------------------------------------------------
     def _dir(self, spec: TableSpec, branch: str) -> str:
@@ -57,7 +66,39 @@ class Warehouse:
         return self._dir(table_spec(layer, name), self.branch)
 
     def on_branch(self, branch: str) -> Warehouse:
-        return Warehouse(self.spark, self.root, branch)
+        return Warehouse(self.spark, self.root, branch, self.change_log)
+
+    def changes_path(self) -> str:
+        if self.branch == MAIN:
+            return f"{self.root}/_changes"
+        return f"{self.root}/_branches/{self.branch}/_changes"
+
+    def changes(self) -> DataFrame:
+        """The upsert log of this branch (empty when nothing was logged)."""
+        path = self.changes_path()
+        if not fs.exists(self.spark, path):
+            return self.spark.createDataFrame([], CHANGES_DDL)
+        return self.spark.read.schema(CHANGES_DDL).parquet(path)
+
+    def _count_changes(self, staged: DataFrame, target: DataFrame | None, spec: TableSpec) -> list:
+        """Per touched partition, batch keys matching a stored row and the rest.
+
+        Keys compare with ``=`` as in the merge, so a NULL key is an insert.  The
+        result has one row per touched partition, bounded by the snapshot calendar.
+        """
+        part = F.col(spec.partition_by).cast("string").alias("partition_value")
+        if target is None:
+            hits = staged.select(part, F.lit(None).alias("_hit"))
+        else:
+            stored = target.select(*spec.keys).withColumn("_hit", F.lit(1))
+            hits = staged.select(*spec.keys).join(stored, list(spec.keys), "left").select(part, "_hit")
+        return hits.groupBy("partition_value").agg(
+            F.count("_hit").alias("n_replaced"),
+            (F.count(F.lit(1)) - F.count("_hit")).alias("n_inserted")).collect()
+
+    def _log_changes(self, rows: list, spec: TableSpec, batch_id: str | None) -> None:
+        log = [(batch_id, spec.layer, spec.name, r.partition_value, r.n_replaced, r.n_inserted) for r in rows]
+        self.spark.createDataFrame(log, CHANGES_DDL).write.mode("append").parquet(self.changes_path())
 
     def exists(self, layer: str, name: str) -> bool:
         spec = table_spec(layer, name)
@@ -198,16 +239,22 @@ class Warehouse:
         finally:
             fs.delete_own(self.spark, stage_path)
 
-    def upsert(self, df: DataFrame, layer: str, name: str) -> list:
+    def upsert(self, df: DataFrame, layer: str, name: str, batch_id: str | None = None) -> list:
         """Replace matched rows whole and insert the rest, rewriting only touched partitions.
 
         Rejects a batch holding two rows for one key.  Returns the touched
-        partition values.
+        partition values.  With ``change_log`` on, the replaced and inserted
+        counts are logged under ``batch_id`` once the merge has succeeded.
         """
         spec = table_spec(layer, name)
         keys = list(spec.keys)
+        log = self.change_log and spec.partition_by is not None
         if not self.exists(layer, name):
-            return self._create(self._conform(df, spec), spec, check_keys=True)
+            created = self._create(self._conform(df, spec), spec, check_keys=True)
+            if log:
+                written = self._read_dir(spec, self._dir(spec, self.branch))
+                self._log_changes(self._count_changes(written, None, spec), spec, batch_id)
+            return created
         staged, stage_path = self._stage(self._conform(df, spec), f"{layer}-{name}")
         try:
             dup = staged.groupBy(*keys).count().filter(F.col("count") > 1).limit(1).collect()
@@ -217,12 +264,15 @@ class Warehouse:
             if not touched:
                 return []
             target = self.read(layer, name, touched)
+            counts = self._count_changes(staged, target, spec) if log else []
             kept = target.join(staged.select(*keys), keys, "left_anti")
             merged, merged_path = self._stage(kept.unionByName(staged), f"{layer}-{name}-merged")
             try:
                 self._replace_partitions(merged, spec)
             finally:
                 fs.delete_own(self.spark, merged_path)
+            if log:
+                self._log_changes(counts, spec, batch_id)
             return touched
         finally:
             fs.delete_own(self.spark, stage_path)

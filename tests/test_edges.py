@@ -148,6 +148,30 @@ def test_upsert_replaces_matches_keeps_others_and_rejects_duplicates(spark):
         wh.upsert(dup, "silver", "products")
 
 
+def test_change_log_counts_replaced_and_inserted_keys(spark):
+    wh = Warehouse(spark, scratch(), change_log=True)
+    b1 = bronze_records(frame(spark, "products", [product(1, 1.0, "a", "2024-01-07"),
+                                                  product(2, 2.0, "a", "2024-01-14")]), "products", NOW)
+    wh.upsert(silver.silver_products(b1, NOW), "silver", "products", "first")
+    b2 = bronze_records(frame(spark, "products", [product(1, 9.0, "a", "2024-01-07", hour=7),
+                                                  product(3, 3.0, "a", "2024-01-07", hour=7),
+                                                  product(4, 4.0, "a", "2024-01-21", hour=7)]), "products", NOW)
+    wh.upsert(silver.silver_products(b2, NOW), "silver", "products", "second")
+    got = sorted((r.batch_id, r.partition_value, r.n_replaced, r.n_inserted) for r in wh.changes().collect())
+    assert got == [("first", "2024-01-07", 0, 1), ("first", "2024-01-14", 0, 1),
+                   ("second", "2024-01-07", 1, 1), ("second", "2024-01-21", 0, 1)]
+    stored = wh.read("silver", "products").groupBy("snapshot_date").count().collect()
+    inserted = wh.changes().groupBy("partition_value").agg(F.sum("n_inserted").alias("n")).collect()
+    assert sorted((str(r.snapshot_date), r["count"]) for r in stored) == sorted(tuple(r) for r in inserted)
+    with pytest.raises(DuplicateKeys):
+        dup = silver.silver_products(b2, NOW)
+        wh.upsert(dup.unionByName(dup), "silver", "products", "rejected")
+    assert wh.changes().filter(F.col("batch_id") == "rejected").count() == 0
+    quiet = Warehouse(spark, scratch())
+    quiet.upsert(silver.silver_products(b1, NOW), "silver", "products")
+    assert quiet.changes().count() == 0
+
+
 def test_overwrite_drops_months_no_longer_present(spark):
     wh = Warehouse(spark, scratch())
     mart = ("category STRING, snapshot_month STRING, n_carts BIGINT, n_customers BIGINT, units_sold BIGINT, "

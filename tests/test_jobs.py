@@ -72,3 +72,17 @@ def test_backfill_build_is_healthy_and_grows_carts(spark, sf001):
     sizes = [r["count"] for r in weekly.groupBy("week_no").count().orderBy("week_no").collect()]
     assert sizes == sorted(sizes) and sizes[-1] == 7 and len(sizes) == 26
     assert weekly.filter(F.col("snapshot_date") > dt.date(2024, 6, 30)).count() == 0
+
+
+def test_silver_change_log_accounts_for_every_key(spark, data_root):
+    folder = os.path.join(data_root, "sf0.001")
+    log = builds.silver_change_log(spark, folder).cache()
+    assert log.filter((F.col("batch_id") == "initial") & (F.col("n_replaced") != 0)).count() == 0
+    assert {r.batch_id for r in log.select("batch_id").distinct().collect()} == {"initial", "last-deliveries"}
+    # Products and users hold one row per key and snapshot, and a key once stored is never deleted,
+    # so the inserts of both runs add up to the rows a one-shot build gives each snapshot.
+    for table, job in (("products", builds.silver_products), ("users", builds.silver_users)):
+        inserted = log.filter(F.col("table_name") == table).groupBy("snapshot_date").agg(
+            F.sum("n_inserted").alias("n"))
+        full = job(spark, folder).groupBy("snapshot_date").agg(F.count(F.lit(1)).alias("n"))
+        assert _same_rows(inserted, full), table
