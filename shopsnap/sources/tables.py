@@ -158,6 +158,24 @@ class Warehouse:
         # Distinct partition values of one batch: bounded by the snapshot calendar.
         return [r[0] for r in staged.select(spec.partition_by).distinct().collect()]
 
+    def _checked_partitions(self, staged: DataFrame, spec: TableSpec) -> list:
+        """Touched partition values of an upsert batch; raises when a key holds two rows.
+
+        When the partition column is part of the key, one aggregation answers both
+        (one row per touched partition comes back), so the batch is read once.
+        """
+        keys = list(spec.keys)
+        per_key = staged.groupBy(*keys).count()
+        if spec.partition_by in keys:
+            rows = per_key.groupBy(spec.partition_by).agg(F.max("count").alias("_most")).collect()
+            clean = all(r["_most"] == 1 for r in rows)
+        else:
+            rows, clean = None, not per_key.filter(F.col("count") > 1).limit(1).collect()
+        if not clean:
+            dup = per_key.filter(F.col("count") > 1).limit(1).collect()
+            raise DuplicateKeys(f"{spec.layer}.{spec.name}: batch holds several rows for key {dup[0][:-1]}")
+        return [r[0] for r in rows] if rows is not None else self._touched(staged, spec)
+
     def _listed(self, spec: TableSpec) -> list:
         """Partition values of the table on this branch, typed, from the folder listing."""
         dtype = spec.schema[spec.partition_by].dataType.simpleString()
@@ -257,10 +275,7 @@ class Warehouse:
             return created
         staged, stage_path = self._stage(self._conform(df, spec), f"{layer}-{name}")
         try:
-            dup = staged.groupBy(*keys).count().filter(F.col("count") > 1).limit(1).collect()
-            if dup:
-                raise DuplicateKeys(f"{layer}.{name}: batch holds several rows for key {dup[0][:-1]}")
-            touched = self._touched(staged, spec)
+            touched = self._checked_partitions(staged, spec)
             if not touched:
                 return []
             target = self.read(layer, name, touched)
