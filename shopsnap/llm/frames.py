@@ -42,7 +42,7 @@ def map_texts(
     empty) and returns one array per new column. Other columns of ``docs`` are not read.
     """
     new = StructType.fromDDL(outputs)
-    source = docs.select(*(F.col(quoted(k)) for k in keep), F.col(quoted(text)).alias("__text"))
+    source = docs.select(*(F.col(quoted(k)) for k in keep), F.col(quoted(text)).alias("__read"))
     schema = StructType([*source.schema.fields[:-1], *new.fields])
     names = schema.names
 

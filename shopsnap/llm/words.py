@@ -30,7 +30,7 @@ def mix(x: np.ndarray) -> np.ndarray:
 
 
 @cache
-def _powers(bits: int) -> tuple[np.ndarray, np.ndarray]:
+def powers(bits: int) -> tuple[np.ndarray, np.ndarray]:
     """The first 2**bits powers of the hash base and of its inverse, modulo 2**64."""
     return tuple(
         np.concatenate(([np.uint64(1)], np.full((1 << bits) - 1, base, np.uint64))).cumprod(dtype=np.uint64)
@@ -76,7 +76,7 @@ def hash_words(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nda
     """A 64-bit hash of each lower-cased word."""
     if not len(starts):
         return np.zeros(0, np.uint64)
-    powers, inverse = _powers(max(21, int(len(data)).bit_length()))
+    powers, inverse = powers(max(21, int(len(data)).bit_length()))
     sums = np.zeros(len(data) + 1, np.uint64)
     np.cumsum(_CODE[data] * powers[: len(data)], out=sums[1:])
     return mix((sums[ends] - sums[starts]) * inverse[starts] + (ends - starts).astype(np.uint64))
