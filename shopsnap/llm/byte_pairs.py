@@ -11,43 +11,26 @@ from __future__ import annotations
 import base64
 import os
 from functools import cache
-from itertools import islice
 
 import numpy as np
 import pyarrow as pa
-import regex
 from pyspark import SparkFiles
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopsnap.llm.frames import map_texts
-from shopsnap.llm.words import HashTable, gather
-
-#: How texts are split before merging: words, numbers, contractions, other signs, white space.
-PATTERN = (
-    r" ?\p{L}++| ?\p{N}++|'(?:[stmd]|re|ve|ll)| ?[^\p{White_Space}\p{L}\p{N}]++"
-    r"|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+"
-)
-#: Distinct pieces that a worker remembers before it starts afresh.
-REMEMBERED = 400_000
+from shopsnap.llm.pieces import PieceEncoder
+from shopsnap.llm.words import HashTable, gather, slices
+
 _NONE = np.int64(1 << 40)
 _CELLS = 1 << 20
 
 
-class _Numbers(dict):
-    """Numbers its keys in the order in which they are first asked for."""
-
-    def __missing__(self, key) -> int:
-        self[key] = number = len(self)
-        return number
-
-
-class BytePairs:
+class BytePairs(PieceEncoder):
     """The vocabulary of a rank file: one token a line, as base64 bytes and rank."""
 
     def __init__(self, lines: bytes):
         ranks = {base64.b64decode(a): int(b) for a, b in (x.split() for x in lines.splitlines() if x)}
-        self.split = regex.compile(PATTERN).findall
         self.single = np.array([ranks[bytes([b])] for b in range(256)])
         pairs = {
             (ranks[token[:k]] << 32) + ranks[token[k:]] + 1: rank
@@ -62,11 +45,7 @@ class BytePairs:
         self.bytes = np.frombuffer(b"".join(tokens), np.uint8)
         self.sizes = np.array([*map(len, tokens)])
         self.starts = np.cumsum(self.sizes) - self.sizes
-        self._forget()
-
-    def _forget(self) -> None:
-        self.numbers = _Numbers()
-        self.ids, self.first, self.count = np.zeros(0, np.int32), np.zeros(0, np.int64), np.zeros(0, np.int64)
+        super().__init__()
 
     def _rank(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         found = self.pairs.get(((left << 32) + right + 1).astype(np.uint64).ravel()).reshape(left.shape)
@@ -96,7 +75,8 @@ class BytePairs:
         done[rows, : ids.shape[1]] = ids
         return done
 
-    def _learn(self, pieces: list[bytes]) -> None:
+    def encode_pieces(self, pieces: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        pieces = [piece.encode() for piece in pieces]
         sizes = np.array([*map(len, pieces)])
         data = self.single[np.frombuffer(b"".join(pieces), np.uint8)]
         starts = np.cumsum(sizes) - sizes
@@ -113,21 +93,8 @@ class BytePairs:
                 counts[rows] = (ids >= 0).sum(1)
                 found.append(ids[ids >= 0].astype(np.int32))
         first = np.empty(len(pieces), np.int64)
-        first[order] = np.cumsum(counts[order]) - counts[order] + len(self.ids)
-        self.ids = np.concatenate([self.ids, *found])
-        self.first, self.count = np.concatenate([self.first, first]), np.concatenate([self.count, counts])
-
-    def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all texts joined, and where each text begins in them, with the end."""
-        if len(self.numbers) > REMEMBERED:
-            self._forget()
-        at = [np.array([*map(self.numbers.__getitem__, self.split(text))], np.int64) for text in texts]
-        if new := list(islice(self.numbers, len(self.count), None)):
-            self._learn([piece.encode() for piece in new])
-        ends = np.cumsum([0, *map(len, at)])
-        at = np.concatenate([np.zeros(0, np.int64), *at])
-        sizes = self.count[at]
-        return gather(self.ids, self.first[at], sizes), np.concatenate(([0], np.cumsum(sizes)))[ends]
+        first[order] = np.cumsum(counts[order]) - counts[order]
+        return gather(np.concatenate(found), first, counts), counts
 
     def decode(self, ids: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The bytes of all ids joined, and where each text begins in them, with the end."""
@@ -152,7 +119,8 @@ def encode_texts(docs: DataFrame, ranks: str, text: str = "text", keep: tuple[st
     name = _shared(docs, ranks)
 
     def work(texts: pa.Array) -> list[pa.Array]:
-        ids, offsets = _loaded(name).encode(texts.to_pylist())
+        ((_, data, offsets),) = slices(texts)
+        ids, offsets = _loaded(name).encode(data, offsets)
         return [pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(ids, pa.int32()))]
 
     return map_texts(docs, "ids array<int>", work, keep, text)
