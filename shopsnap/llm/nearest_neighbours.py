@@ -105,7 +105,7 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = 20, key: s
     size, count, queries = usual or (0, 0, 0)
     rows = rows.where(F.size("vector") == size)
     blocks, parts = -(-max(1, count) // BLOCK), -(-max(1, queries or 0) // QUERIES)
-    every = lambda n: F.explode(F.sequence(F.lit(0), F.lit(int(n) - 1)))
+    every = lambda n: F.explode(F.sequence(F.lit(0).cast("long"), F.lit(int(n) - 1).cast("long")))
     # Of equal vectors only the smallest ids can be among the nearest.
     first = Window.partitionBy("vector").orderBy("id")
     distinct = rows.select("id", "vector").withColumn("place", F.row_number().over(first)).where(F.col("place") <= k + 1)
@@ -113,7 +113,7 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = 20, key: s
         F.pmod(F.xxhash64("vector"), F.lit(blocks)).alias("block"), every(parts).alias("part"), "id", "vector"
     )
     asked = rows.where("query").select(
-        every(blocks).cast("long").alias("block"), F.pmod(F.hash("id"), F.lit(int(parts))).alias("part"), "id", "vector"
+        every(blocks).alias("block"), F.pmod(F.xxhash64("id"), F.lit(parts)).alias("part"), "id", "vector"
     )
 
     def search(index: pa.Table, asked: pa.Table) -> pa.Table:

@@ -145,9 +145,10 @@ def personal_data_report(spark: SparkSession, data_dir: str) -> DataFrame:
     found = find_personal_data(spark.read.parquet(f"{data_dir}/documents.parquet"))
     named = lambda items: F.array_join(F.transform(items, lambda x: F.concat_ws(":", x.kind, x.start, x.end)), ",")
     basic = F.filter("items", lambda x: x.kind.isin(*KINDS[:4]))
+    of_kind = lambda kind: F.filter("items", lambda x: x.kind == kind)
     return found.select(
         "doc_id",
-        *(F.size(F.filter("items", lambda x, k=k: x.kind == k)).cast("long").alias(f"n_{k}") for k in KINDS[:4]),
+        *(F.size(of_kind(k)).cast("long").alias(f"n_{k}") for k in KINDS[:4]),
         F.sha2(named(basic), 256).alias("base_sha256"),
         named(F.col("items")).alias("spans"),
     )

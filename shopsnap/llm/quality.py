@@ -32,22 +32,24 @@ def text_measures(docs: DataFrame, text: str = "text") -> DataFrame:
     lines = F.filter(F.split(body, "\n"), lambda x: x.rlike(f"[^{SPACE}]"))
     docs = docs.withColumn("__words", F.array_remove(F.split(body, f"[{SPACE}]+"), "")).withColumn("__lines", lines)
     count = F.size("__words")
-    # A code per three-word run: a hash in its high part, the run's place in its low part.
-    runs = F.greatest(count - 2, F.lit(1)).cast("long")
-    word = lambda k: F.get("__words", k.cast("int"))
-    halved = lambda k: F.shiftright(F.xxhash64(word(k), word(k + 1), word(k + 2)), 1)
-    code = lambda k: halved(k) - F.pmod(halved(k), runs) + k
-    docs = docs.withColumn("__runs", runs).withColumn(
-        "__codes", F.when(count > 2, F.sort_array(F.transform(F.sequence(F.lit(0).cast("long"), runs - 1), code)))
+    # A code for each three-word run, mixed from the codes of its words.
+    rest = lambda values, k: F.slice(values, k, F.greatest(F.size(values), F.lit(1)))
+    mixed = lambda k: lambda a, b: a.bitwiseXOR(F.shiftleft(b, k))
+    docs = docs.withColumn("__codes", F.transform("__words", lambda word: F.xxhash64(word)))
+    pairs = F.zip_with("__codes", rest("__codes", 2), mixed(1))
+    docs = docs.withColumn("__codes", F.slice(F.zip_with(pairs, rest("__codes", 3), mixed(2)), 1, F.greatest(count - 2, F.lit(0))))
+    # Only where runs repeat are they sorted, each with its place in the low part of its code.
+    repeats = F.size(F.array_distinct("__codes")) < F.size("__codes")
+    docs = docs.withColumn("__runs", F.size("__codes").cast("long")).withColumn(
+        "__codes",
+        F.when(repeats, F.sort_array(F.transform("__codes", lambda x, k: F.shiftright(x, 1) - F.pmod(F.shiftright(x, 1), F.col("__runs")) + k))),
     )
     place = lambda x: F.pmod(x, F.col("__runs"))
     same = lambda a, b: F.when(a - place(a) == b - place(b), F.array(place(a), place(b)))
-    rest = F.slice("__codes", F.lit(2), F.greatest(F.size("__codes") - 1, F.lit(0)))
-    twice = F.filter(F.zip_with("__codes", rest, same), lambda x: x.isNotNull())
-    docs = docs.withColumn("__twice", F.array_sort(F.array_distinct(F.flatten(twice))))
-    after = F.slice("__twice", F.lit(2), F.greatest(F.size("__twice"), F.lit(1)))
+    twice = F.filter(F.zip_with("__codes", rest("__codes", 2), same), lambda x: x.isNotNull())
+    docs = docs.withColumn("__twice", F.sort_array(F.array_distinct(F.flatten(twice))))
     covered = F.aggregate(
-        F.zip_with("__twice", after, lambda a, b: F.coalesce(F.least(b - a, F.lit(3)), F.lit(3))),
+        F.zip_with("__twice", rest("__twice", 2), lambda a, b: F.coalesce(F.least(b - a, F.lit(3)), F.lit(3))),
         F.lit(0).cast("long"), lambda total, x: total + x,
     )
     measures = F.struct(
@@ -69,42 +71,49 @@ def rule_votes(m: Column) -> list[Column]:
     vote = lambda bad, good: F.when(bad, F.lit(0)).when(good, F.lit(1)).cast("int")
     words, chars = m.n_words, m.word_chars
     return [
-        vote(20 * m.n_symbols > words, 200 * m.n_symbols < words),
-        vote(5 * m.n_repeat_words > words, 20 * m.n_repeat_words < words),
-        vote(5 * m.n_dup_lines > m.n_lines, m.n_dup_lines == 0),
+        vote(20 * m.n_symbols > words, 100 * m.n_symbols < words),
+        vote(5 * m.n_symbols > words, 20 * m.n_symbols < words),
+        vote(3 * m.n_repeat_words > words, 10 * m.n_repeat_words < words),
+        vote(5 * m.n_dup_lines > 2 * m.n_lines, 5 * m.n_dup_lines < m.n_lines),
         vote(5 * m.n_capitals > chars, 10 * m.n_capitals < chars),
         vote(10 * m.n_shouts > words, 50 * m.n_shouts < words),
         vote(200 * m.n_stops < words, (50 * m.n_stops > words) & (2 * m.n_stops < words)),
         vote((chars < 3 * words) | (chars > 15 * words), (chars > 4 * words) & (chars < 10 * words)),
-        vote(words < LEAST_WORDS, words >= 2 * LEAST_WORDS),
     ]
 
 
+#: How often rules are first thought to vote bad, abstain and vote good on bad and on good texts.
+FIRST_GUESS = ({0: 0.3, None: 0.1, 1: 0.6}, {0: 0.02, None: 0.08, 1: 0.9})
+
+
 def estimate_accuracies(patterns: dict[tuple[int | None, ...], int], rounds: int = 50) -> dict[tuple, float]:
-    """The posterior probability of a good text for each vote pattern, given how often each occurs."""
-    # At first good texts are thought to be common, and rules right four times out of five.
-    size = len(next(iter(patterns), ()))
-    good, says_good = 0.8, [(0.2, 0.8)] * size  # chance of a vote for good on a bad and on a good text
+    """The posterior probability of a good text for each vote pattern, given how often each occurs.
+
+    A rule never counts as voting bad on good texts more often than first guessed: a fault that
+    is common in the collection stays a fault.
+    """
+    size, total = len(next(iter(patterns), ())), sum(patterns.values())
+    good, chance = 0.8, [FIRST_GUESS] * size
     posterior: dict[tuple, float] = {}
-    for _ in range(rounds):
+    for _ in range(rounds if patterns else 0):
         for votes in patterns:
-            odds = [
-                share * prod(p[kind] if v else 1 - p[kind] for v, p in zip(votes, says_good) if v is not None)
-                for kind, share in ((0, 1 - good), (1, good))
-            ]
+            odds = [share * prod(c[kind][v] for v, c in zip(votes, chance)) for kind, share in ((0, 1 - good), (1, good))]
             posterior[votes] = odds[1] / sum(odds)
-        total = sum(patterns.values())
-        good = min(0.99, max(0.5, sum(n * posterior[v] for v, n in patterns.items()) / max(1, total)))
-        for k in range(size):
-            chance = []
-            for kind in (0, 1):
-                cast = [(v[k], n * abs(1 - kind - posterior[v])) for v, n in patterns.items() if v[k] is not None]
-                # Two imagined votes keep rules apart from certainty; a rule never turns against its meaning.
-                chance.append((sum(n for v, n in cast if v) + 1) / (sum(n for _, n in cast) + 2))
-            says_good[k] = (min(chance[0], 0.5), max(chance[1], 0.5))
+        good = min(0.99, max(0.5, sum(n * posterior[v] for v, n in patterns.items()) / total))
+        chance = [tuple(_vote_shares(patterns, posterior, k, kind) for kind in (0, 1)) for k in range(size)]
+        for _, good_text in chance:
+            good_text[0] = min(good_text[0], FIRST_GUESS[1][0])
     return posterior
 
 
+def _vote_shares(patterns: dict[tuple, int], posterior: dict[tuple, float], rule: int, kind: int) -> dict:
+    """How often a rule votes each way on texts of a kind; ten imagined texts follow the first guess."""
+    cast = {vote: 10 * share for vote, share in FIRST_GUESS[kind].items()}
+    for votes, n in patterns.items():
+        cast[votes[rule]] += n * (posterior[votes] if kind else 1 - posterior[votes])
+    return {vote: n / sum(cast.values()) for vote, n in cast.items()}
+
+
 def judge_quality(docs: DataFrame, keep: Sequence[str], text: str = "text") -> DataFrame:
     """The ``keep`` columns of all rows with ``measures``, ``base_failed``, ``quality`` and ``kept``."""
     measured = text_measures(docs, text).select(*map(quoted, keep), "measures")
