@@ -76,10 +76,10 @@ def hash_words(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nda
     """A 64-bit hash of each lower-cased word."""
     if not len(starts):
         return np.zeros(0, np.uint64)
-    powers, inverse = powers(max(21, int(len(data)).bit_length()))
+    up, down = powers(max(21, int(len(data)).bit_length()))
     sums = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum(_CODE[data] * powers[: len(data)], out=sums[1:])
-    return mix((sums[ends] - sums[starts]) * inverse[starts] + (ends - starts).astype(np.uint64))
+    np.cumsum(_CODE[data] * up[: len(data)], out=sums[1:])
+    return mix((sums[ends] - sums[starts]) * down[starts] + (ends - starts).astype(np.uint64))
 
 
 def shingle_sets(words: np.ndarray, first: np.ndarray, size: int = 5) -> list[np.ndarray]:
