@@ -11,10 +11,10 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Per-row money type: nine decimals keep noise of 1e-9 exact.
-MONEY = "decimal(20,9)"
+# Per-row money type: nine decimals keep noise of 1e-9 exact, and a 32-bit quantity times it still fits.
+MONEY = "decimal(27,9)"
 # Money already rounded to cents (stored line revenues, mart revenues).
-CENTS = "decimal(20,2)"
+CENTS = "decimal(23,2)"
 
 
 def _col(c: Column | str) -> Column:
@@ -22,8 +22,18 @@ def _col(c: Column | str) -> Column:
 
 
 def money(c: Column | str) -> Column:
-    """A double as an exact decimal (NaN and infinities become NULL)."""
-    return _col(c).try_cast(MONEY)
+    """A double as an exact decimal (NaN and infinities become NULL).
+
+    A finite amount of 1e18 or more stops the job: it would not fit, and leaving it out would be silent.
+    """
+    return _finite(_col(c), MONEY)
+
+
+def _finite(value: Column, kind: str) -> Column:
+    exact = value.try_cast(kind)
+    too_large = F.concat(F.lit("amount too large for exact sums: "), value.cast("string"))
+    broken = value.isNotNull() & (F.abs(value) < float("inf")) & exact.isNull()
+    return F.when(broken, F.raise_error(too_large).cast(kind)).otherwise(exact)
 
 
 def round2(c: Column) -> Column:
@@ -38,7 +48,7 @@ def mean2(c: Column | str) -> Column:
 
 def sum2(c: Column | str) -> Column:
     """Sum of values already at cent precision, exact, as a double; NULL if all NULL."""
-    return round2(F.sum(_col(c).try_cast(CENTS)))
+    return round2(F.sum(_finite(_col(c), CENTS)))
 
 
 def exact_sum(c: Column | str) -> Column:

@@ -30,19 +30,8 @@ FEED_TABLES = {"products": "product_feed", "users": "user_feed", "carts": "cart_
 
 
 def load(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    """One input table, spread over the cluster's cores when its files give fewer partitions.
-
-    A table stored as a single file with one or two row groups is read by one
-    or two tasks, which would leave all per-row work before the first shuffle
-    (key parsing, hashing, cleaning) on one or two cores.  Such a table is
-    small by definition, so a round-robin shuffle of it is cheap; a large
-    table arrives in many files and is read as it is.
-    """
-    df = spark.read.parquet(f"{data_dir.rstrip('/')}/{table}.parquet")
-    cores = spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        df = df.repartition(cores)
-    return df
+    """One input table."""
+    return spark.read.parquet(f"{data_dir.rstrip('/')}/{table}.parquet")
 
 
 def feeds(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:

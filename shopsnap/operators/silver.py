@@ -135,8 +135,13 @@ def explode_cart_items(carts: DataFrame) -> DataFrame:
         as_int("line.productId").alias("product_id"),
         F.col("line.quantity").alias("quantity"),
     ).filter(F.col("product_id").isNotNull() & (F.col("quantity") > 0))
-    return lines.groupBy("cart_id", "snapshot_date", "product_id", "user_id", "cart_date").agg(
-        F.sum("quantity").try_cast("int").alias("quantity")
+    merged = lines.groupBy("cart_id", "snapshot_date", "product_id", "user_id", "cart_date").agg(
+        F.sum("quantity").alias("quantity")
+    )
+    # Stored quantities have 32 bits; a larger one stops the load rather than dropping out of the units sold.
+    too_large = F.raise_error(F.concat(F.lit("quantity too large in cart "), F.col("cart_id").cast("string"))).cast("int")
+    return merged.withColumn(
+        "quantity", F.when(F.col("quantity") > (1 << 31) - 1, too_large).otherwise(F.col("quantity").try_cast("int"))
     )
 
 

@@ -16,19 +16,6 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
-def has_data_files(spark: SparkSession, path: str) -> bool:
-    """True when ``path`` exists and holds at least one file that is not hidden."""
-    fs, p = _fs_path(spark, path)
-    if not fs.exists(p):
-        return False
-    it = fs.listFiles(p, True)
-    while it.hasNext():
-        name = it.next().getPath().getName()
-        if not name.startswith(("_", ".")):
-            return True
-    return False
-
-
 def delete_own(spark: SparkSession, path: str) -> None:
     """Remove a folder this process created earlier in the same run (staging only)."""
     fs, p = _fs_path(spark, path)
@@ -36,14 +23,13 @@ def delete_own(spark: SparkSession, path: str) -> None:
         fs.delete(p, True)
 
 
-def rename(spark: SparkSession, src: str, dst: str) -> bool:
-    fs, p = _fs_path(spark, src)
-    _, q = _fs_path(spark, dst)
-    fs.mkdirs(q.getParent())
-    return bool(fs.rename(p, q))
-
-
 def qualify(spark: SparkSession, path: str) -> str:
     """The fully qualified form of a path (scheme and authority included)."""
     fsys, p = _fs_path(spark, path)
     return str(fsys.makeQualified(p).toString())
+
+
+def touch(spark: SparkSession, path: str) -> None:
+    """Create an empty file."""
+    fs, p = _fs_path(spark, path)
+    fs.create(p, True).close()

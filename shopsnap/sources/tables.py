@@ -35,6 +35,8 @@ from shopsnap.schemas import TableSpec, table_spec
 from shopsnap.sources import fs
 
 MAIN = "main"
+# Marks a branch's table that was overwritten as a whole, so that no partition of main shows through.
+REPLACES_MAIN = "_replaces_main"
 
 
 class TableMissing(LookupError):
@@ -131,7 +133,8 @@ class Warehouse:
             br_dir = self._dir(spec, self.branch)
             if fs.exists(self.spark, br_dir):
                 br = self._read_dir(spec, br_dir)
-                if main is None or spec.partition_by is None:
+                whole = fs.exists(self.spark, f"{br_dir}/{REPLACES_MAIN}")
+                if main is None or spec.partition_by is None or whole:
                     df = br
                 else:
                     shadowed = self._partition_values(br_dir, spec.partition_by)
@@ -247,10 +250,9 @@ class Warehouse:
                 if changed:
                     merged, merged_path = self._stage(
                         self.read(layer, name, changed).unionByName(added), f"{layer}-{name}-merged")
-                    try:
-                        self._replace_partitions(merged, spec)
-                    finally:
-                        fs.delete_own(self.spark, merged_path)
+                    # Kept if the overwrite fails: it may then be the only full copy.
+                    self._replace_partitions(merged, spec)
+                    fs.delete_own(self.spark, merged_path)
             finally:
                 fs.delete_own(self.spark, added_path)
             return touched
@@ -282,10 +284,9 @@ class Warehouse:
             counts = self._count_changes(staged, target, spec) if log else []
             kept = target.join(staged.select(*keys), keys, "left_anti")
             merged, merged_path = self._stage(kept.unionByName(staged), f"{layer}-{name}-merged")
-            try:
-                self._replace_partitions(merged, spec)
-            finally:
-                fs.delete_own(self.spark, merged_path)
+            # Kept if the overwrite fails: it may then be the only full copy.
+            self._replace_partitions(merged, spec)
+            fs.delete_own(self.spark, merged_path)
             if log:
                 self._log_changes(counts, spec, batch_id)
             return touched
@@ -299,3 +300,5 @@ class Warehouse:
         if spec.partition_by:
             writer = writer.partitionBy(spec.partition_by)
         writer.parquet(self._dir(spec, self.branch))
+        if self.branch != MAIN:
+            fs.touch(self.spark, f"{self._dir(spec, self.branch)}/{REPLACES_MAIN}")

@@ -88,8 +88,9 @@ class VersionedTable:
         return table
 
     def _append(self, rows: DataFrame) -> None:
-        cols = self.spark.table(self.name).columns
-        rows.select(*cols).write.insertInto(self.name, overwrite=False)
+        fields = self.spark.table(self.name).schema.fields
+        filled = [F.col(f.name) if f.name in rows.columns else F.lit(None).cast(f.dataType).alias(f.name) for f in fields]
+        rows.select(*filled).write.insertInto(self.name, overwrite=False)
 
     def read(self) -> DataFrame:
         return self.spark.table(self.name)

@@ -83,7 +83,7 @@ def late_deliveries(listing: DataFrame, root: str, now: dt.datetime) -> DataFram
     Sorted by the greatest lateness first.
     """
     meta = path_metadata(listing, root, now).filter(~F.col("used_fallback"))
-    late_days = F.floor((F.unix_micros("ingestion_ts") - F.unix_micros(F.to_timestamp("snapshot_date")))
+    late_days = F.floor((F.unix_micros("ingestion_ts") - F.unix_date("snapshot_date") * F.lit(86_400_000_000))
                         / F.lit(86_400_000_000)).cast("bigint")
     return meta.groupBy("domain", "snapshot_date").agg(
         F.count(F.lit(1)).alias("n_objects"),
