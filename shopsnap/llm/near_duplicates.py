@@ -27,7 +27,7 @@ from shopsnap.llm.frames import map_texts, quoted, stored
 from shopsnap.llm.words import hash_words, mix, shingle_sets, slices, word_bounds
 
 TREES = 12
-FIRST_TREES = 3
+FIRST_TREES = 2
 #: Choices after which a node is looked at, and how often it may be branched again.
 CHOICES = 2
 DEPTHS = 4
@@ -174,7 +174,10 @@ def group_near_duplicates(docs: DataFrame, threshold: int = 85, text: str = "tex
     classes = filled.groupBy(F.col("__code").alias("code")).agg(F.min("__row").alias("__row"))
     classes = filled.select("__row", F.col("__nodes").alias("nodes")).join(classes, "__row").select("code", "__row", "nodes")
     # Only texts that share a node with another class are needed again.
-    shared = _nodes(classes.withColumn("root", F.col("code")), range(TREES)).select("code").distinct()
+    first = F.explode(F.filter("nodes", lambda _, k: k % DEPTHS == 0)).alias("node")
+    paths = classes.select("code", first)
+    mixed = paths.groupBy("node").agg(F.min("code").alias("low"), F.max("code").alias("high")).where("low != high")
+    shared = paths.join(mixed, "node", "left_semi").select("code").distinct()
     classes = classes.join(shared, "code", "left_semi")
     classes = stored(rows.select("__row", F.col(quoted(text)).alias("__text")).join(classes, "__row"), "candidates")
     roots, links = classes.select("code", F.col("code").alias("root")), None
