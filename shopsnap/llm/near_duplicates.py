@@ -30,7 +30,7 @@ TREES = 12
 FIRST_TREES = 2
 #: Choices after which a node is looked at, and how often it may be branched again.
 CHOICES = 2
-DEPTHS = 4
+DEPTHS = 3
 #: Most texts that are compared exhaustively.
 NODE = 64
 _SEEDS = np.random.default_rng(5).integers(1, 1 << 63, (TREES, CHOICES + DEPTHS - 1), dtype=np.uint64)
