@@ -49,7 +49,7 @@ def pct2(cur: str, prev: str) -> str:
     )
 
 
-def _path_snapshot(path: str) -> str:
+def path_snapshot(path: str) -> str:
     return f"try_strptime(regexp_extract({path}, 'snapshot_date=(\\d{{4}}-\\d{{2}}-\\d{{2}})', 1), '%Y-%m-%d')::DATE"
 
 
@@ -64,7 +64,7 @@ def _bronze(name: str, feed: str, fields: str) -> str:
     SELECT *, row_number() OVER (PARTITION BY snapshot_date, {fields}
                                  ORDER BY ingestion_ts DESC, source_path DESC) AS _rn
     FROM (SELECT *,
-            coalesce({_path_snapshot('source_path')}, {NOW_DATE}) AS snapshot_date,
+            coalesce({path_snapshot('source_path')}, {NOW_DATE}) AS snapshot_date,
             coalesce({_path_ingestion('source_path')}, {NOW_TS}) AS ingestion_ts
           FROM {feed}))
   WHERE _rn = 1)"""
