@@ -205,14 +205,21 @@ class Warehouse:
                 raise DuplicateKeys(f"{spec.layer}.{spec.name}: batch holds several rows for key {dup[0][:-1]}")
         return self._listed(spec) if spec.partition_by else []
 
+    def _gathered(self, df: DataFrame, spec: TableSpec) -> DataFrame:
+        """Rows of a partition brought together, so that the number of files follows the data's size.
+
+        Adaptive execution splits large partitions over several tasks and merges small ones.
+        """
+        return df.hint("rebalance", F.col(spec.partition_by)) if spec.partition_by else df
+
     def _write_new(self, df: DataFrame, spec: TableSpec, mode: str) -> None:
-        writer = df.write.mode(mode)
+        writer = self._gathered(df, spec).write.mode(mode)
         if spec.partition_by:
             writer = writer.partitionBy(spec.partition_by)
         writer.parquet(self._dir(spec, self.branch))
 
     def _replace_partitions(self, df: DataFrame, spec: TableSpec) -> None:
-        (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        (self._gathered(df, spec).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy(spec.partition_by).parquet(self._dir(spec, self.branch)))
 
     # -- sinks -----------------------------------------------------------------------
@@ -296,7 +303,8 @@ class Warehouse:
     def overwrite(self, df: DataFrame, layer: str, name: str) -> None:
         """Replace the table's data and schema entirely; partitions not rewritten disappear."""
         spec = table_spec(layer, name)
-        writer = self._conform(df, spec).write.mode("overwrite").option("partitionOverwriteMode", "static")
+        gathered = self._gathered(self._conform(df, spec), spec)
+        writer = gathered.write.mode("overwrite").option("partitionOverwriteMode", "static")
         if spec.partition_by:
             writer = writer.partitionBy(spec.partition_by)
         writer.parquet(self._dir(spec, self.branch))
