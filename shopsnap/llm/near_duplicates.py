@@ -1,14 +1,16 @@
 """Groups of near-duplicate texts by a chosen-path similarity join.
 
 Texts are linked when the sets of their five-word runs overlap enough. Each of several independent trees
-branches the texts by minwise tokens: a node holds those that agree on the tokens chosen so far. Two sets
-with similarity s stay together with chance s at each choice. Nodes that are still large are branched again,
-small ones are compared exhaustively on the full sets, and further trees find what one of them has parted.
-With 12 trees a pair at the threshold of 0.85 is missed with a chance below one in ten thousand.
+branches the texts by minwise tokens: a node holds those that agree on the tokens chosen. Two sets with
+similarity s stay together with chance s at each choice. Small nodes are compared exhaustively on the full
+sets, and further trees find what one of them has parted. With 12 trees of two choices, a pair at a threshold
+of 0.80 or more is missed with a chance below one in a hundred thousand.
 
 Texts with equal sets form a class, and one of each class stands for all. Later trees compare only
 nodes that hold texts not yet linked with one another, so a group of thousands costs little more than its
-size. A node that stays large at the last choice is cut into blocks that share its first text.
+size. A large node is first cut into blocks that share its first text, which links most near copies. An exact
+join then finds all other links among the texts of large nodes. It sorts the runs of each text from rare to
+common: two similar texts must share one of their first runs, and those of a common template come last.
 
 Lower-cased words count. A text with fewer than five words has all of them as its one run; null and
 empty texts have none and are linked with nothing. Repeated rows fall into one group.
@@ -28,12 +30,13 @@ from shopsnap.llm.words import hash_words, mix, shingle_sets, slices, word_bound
 
 TREES = 12
 FIRST_TREES = 2
-#: Choices after which a node is looked at, and how often it may be branched again.
+#: Tokens that the texts of a node agree on.
 CHOICES = 2
-DEPTHS = 3
 #: Most texts that are compared exhaustively.
 NODE = 64
-_SEEDS = np.random.default_rng(5).integers(1, 1 << 63, (TREES, CHOICES + DEPTHS - 1), dtype=np.uint64)
+#: Most runs whose frequency is sent to every executor. It only sets the order in which runs are tried.
+COMMON = 1 << 20
+_SEEDS = np.random.default_rng(5).integers(1, 1 << 63, (TREES, CHOICES), dtype=np.uint64)
 
 
 def _sets(texts: pa.Array) -> Iterator[list[np.ndarray]]:
@@ -43,29 +46,27 @@ def _sets(texts: pa.Array) -> Iterator[list[np.ndarray]]:
 
 
 def _branch(texts: pa.Array) -> list[pa.Array]:
-    """Per text: the size of its set, a code of the set, and its node at each depth of each tree."""
+    """Per text: the size of its set, a code of the set, and its node in each tree."""
     sizes, codes, nodes = [], [], []
     for sets in _sets(texts):
         size = np.array([*map(len, sets)], np.int64)
         filled = np.flatnonzero(size)
         flat = np.concatenate(sets) if len(filled) else np.zeros(0, np.uint64)
         first = (np.cumsum(size) - size)[filled]
-        code, node = np.zeros(len(sets), np.uint64), np.zeros((len(sets), TREES, DEPTHS), np.uint64)
+        code, node = np.zeros(len(sets), np.uint64), np.zeros((len(sets), TREES), np.uint64)
         if len(filled):
             code[filled] = mix(np.add.reduceat(mix(flat), first) + size[filled].astype(np.uint64))
             for tree in range(TREES):
                 path = np.full(len(filled), tree, np.uint64)
-                for k, seed in enumerate(_SEEDS[tree]):
+                for seed in _SEEDS[tree]:
                     path = mix(path + np.minimum.reduceat(mix(flat ^ seed), first))
-                    if k >= CHOICES - 1:
-                        node[filled, tree, k - CHOICES + 1] = path
+                node[filled, tree] = path
         sizes.append(size), codes.append(code), nodes.append(node.reshape(-1))
     flat = pa.array(np.concatenate(nodes).view(np.int64))
-    step = TREES * DEPTHS
     return [
         pa.array(np.concatenate(sizes)),
         pa.array(np.concatenate(codes).view(np.int64)),
-        pa.ListArray.from_arrays(pa.array(np.arange(0, len(flat) + 1, step), pa.int32()), flat),
+        pa.ListArray.from_arrays(pa.array(np.arange(0, len(flat) + 1, TREES), pa.int32()), flat),
     ]
 
 
@@ -130,32 +131,105 @@ def components(links: DataFrame) -> DataFrame:
         before = now
 
 
-def _nodes(classes: DataFrame, trees: range) -> DataFrame:
-    """``code``, ``root`` and ``node`` of all texts in nodes that may hold a new link, at most NODE in each."""
-    found, left = [], classes.select(
-        "code", "root", F.explode(F.array(*(F.slice("nodes", t * DEPTHS + 1, DEPTHS) for t in trees))).alias("path")
+def _nodes(classes: DataFrame, trees: range) -> tuple[DataFrame, DataFrame]:
+    """All texts in nodes that may hold a new link, at most NODE in each, and those whose node was cut for that."""
+    paths = classes.select("code", "root", F.explode(F.slice("nodes", trees.start + 1, len(trees))).alias("node"))
+    sizes = paths.groupBy("node").agg(
+        F.count("*").alias("size"), F.min("root").alias("low"), F.max("root").alias("high"), F.min("code").alias("first")
     )
-    for depth in range(DEPTHS):
-        left = left.withColumn("node", F.col("path")[depth])
-        sizes = left.groupBy("node").agg(
-            F.count("*").alias("size"), F.min("root").alias("low"), F.max("root").alias("high"), F.min("code").alias("first")
-        )
-        held = left.join(sizes.where("low != high"), "node").select("code", "root", "path", "node", "size", "first")
-        if depth == 0:
-            held = stored(held, "nodes")
-        found.append(held.where(F.col("size") <= NODE).select("code", "root", "node"))
-        left = held.where(F.col("size") > NODE).select("code", "root", "path", *(["node", "size", "first"] if depth == DEPTHS - 1 else []))
+    held = paths.join(sizes.where("low != high"), "node").select("code", "root", "node", "size", "first")
+    held = stored(held, "nodes")
+    large = held.where(F.col("size") > NODE)
     blocks = F.ceil(F.col("size") / (NODE // 2)).cast("long")
     first = F.col("code") == F.col("first")
     block = F.when(first, F.sequence(F.lit(0).cast("long"), blocks - 1)).otherwise(
         F.array(F.pmod(F.xxhash64("code", "node"), blocks))
     )
-    cut = left.select("code", "root", "node", F.explode(block).alias("block"))
-    found.append(cut.select("code", "root", F.xxhash64("node", "block").alias("node")))
-    result = found[0]
-    for part in found[1:]:
-        result = result.union(part)
-    return result
+    cut = large.select("code", "root", "node", F.explode(block).alias("block"))
+    small = held.where(F.col("size") <= NODE).select("code", "root", "node")
+    return small.union(cut.select("code", "root", F.xxhash64("node", "block").alias("node"))), large.select("code", "node", "size")
+
+
+def _all_runs(batches):
+    for batch in batches:
+        for sets in _sets(batch.column("text")):
+            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(sets).view(np.int64))], names=["run"])
+
+
+def _first_runs(threshold: int, common):
+    """The runs of each text, from rare to common, that may be the first it shares with a similar one.
+
+    ``left`` counts the runs from there on: no more than these can be shared.
+    """
+
+    def run(batches):
+        runs, times = common.value
+        for batch in batches:
+            row = 0
+            for sets in _sets(batch.column("text")):
+                found, left = [], []
+                for s in sets:
+                    place = np.minimum(np.searchsorted(runs, s), len(runs) - 1)
+                    order = np.argsort(np.where(runs[place] == s, times[place], 0), kind="stable")
+                    rest = np.arange(len(s), 0, -1)
+                    rest = rest[100 * rest >= threshold * len(s)]
+                    found.append(s[order[: len(rest)]]), left.append(rest)
+                owner = np.repeat(np.arange(row, row + len(sets)), [*map(len, left)])
+                size = np.repeat([*map(len, sets)], [*map(len, left)])
+                kept = [batch.column(c).take(pa.array(owner)) for c in ("code", "root", "weight")]
+                arrays = (np.concatenate(found).view(np.int64), np.concatenate(left), size)
+                yield pa.RecordBatch.from_arrays(
+                    [*kept, *map(pa.array, arrays)], names=["code", "root", "weight", "run", "left", "size"]
+                )
+                row += len(sets)
+
+    return run
+
+
+def _similar(threshold: int):
+    """The pairs whose texts are similar enough."""
+
+    def run(batches):
+        for batch in batches:
+            one, other = ([s for part in _sets(batch.column(c)) for s in part] for c in ("one", "other"))
+            both = np.array([len(np.intersect1d(x, y, assume_unique=True)) for x, y in zip(one, other)], np.int64)
+            size = np.array([len(x) + len(y) for x, y in zip(one, other)], np.int64)
+            yield batch.select(["a", "b"]).filter(pa.array(100 * both >= threshold * (size - both)))
+
+    return run
+
+
+def _exact_links(open_: DataFrame, texts: DataFrame, threshold: int) -> DataFrame:
+    """All links between texts of ``open_`` (code, root, size of the largest node) that have different roots."""
+    weights = open_.groupBy("root").agg(F.count("*").alias("weight"))
+    held = open_.join(weights, "root").join(texts, "code")
+    # Some texts of each node are enough to tell which runs are common there.
+    some = held.where(F.pmod(F.xxhash64("code"), F.col("size")) < NODE).select("text").mapInArrow(_all_runs, "run bigint")
+    counts = some.groupBy("run").count().orderBy(F.desc("count"), "run").limit(COMMON).toArrow()
+    runs = np.append(counts["run"].to_numpy().view(np.uint64), np.uint64(0))
+    order = np.argsort(runs)
+    common = texts.sparkSession.sparkContext.broadcast((runs[order], np.append(counts["count"].to_numpy(), 0)[order]))
+    schema = "code bigint, root bigint, weight bigint, run bigint, left bigint, size bigint"
+    filed = stored(held.select("code", "root", "weight", "text").mapInArrow(_first_runs(threshold, common), schema), "first-runs")
+    # Members of a run's largest group are linked with one another, so they only have to meet the others.
+    tops = filed.groupBy("run").agg(
+        F.min("root").alias("low"), F.max("root").alias("high"), F.max(F.struct("weight", "root")).alias("top")
+    )
+    filed = filed.join(tops.where("low != high"), "run")
+    filed = stored(filed.select("run", "code", "root", "left", "size", (F.col("root") != F.col("top.root")).alias("apart")), "shared-runs")
+    # The shorter text of a pair shares an even earlier run.
+    early = filed.where((100 + threshold) * F.col("left") >= 2 * threshold * F.col("size"))
+    pairs = [
+        x.alias("x").join(y.alias("y"), "run").where(
+            (F.col("x.root") != F.col("y.root")) & (F.col("x.size") <= F.col("y.size"))
+            & ((100 + threshold) * F.least("x.left", "y.left") >= threshold * (F.col("x.size") + F.col("y.size")))
+        ).select(F.least("x.code", "y.code").alias("a"), F.greatest("x.code", "y.code").alias("b"))
+        for x, y in ((early.where("apart"), filed), (early.where("not apart"), filed.where("apart")))
+    ]
+    pairs = pairs[0].union(pairs[1]).distinct()
+    pairs = pairs.join(texts.select(F.col("code").alias("a"), F.col("text").alias("one")), "a")
+    pairs = pairs.join(texts.select(F.col("code").alias("b"), F.col("text").alias("other")), "b")
+    return pairs.mapInArrow(_similar(threshold), "a bigint, b bigint")
 
 
 def group_near_duplicates(docs: DataFrame, threshold: int = 85, text: str = "text") -> DataFrame:
@@ -174,20 +248,30 @@ def group_near_duplicates(docs: DataFrame, threshold: int = 85, text: str = "tex
     classes = filled.groupBy(F.col("__code").alias("code")).agg(F.min("__row").alias("__row"))
     classes = filled.select("__row", F.col("__nodes").alias("nodes")).join(classes, "__row").select("code", "__row", "nodes")
     # Only texts that share a node with another class are needed again.
-    first = F.explode(F.filter("nodes", lambda _, k: k % DEPTHS == 0)).alias("node")
-    paths = classes.select("code", first)
+    paths = classes.select("code", F.explode("nodes").alias("node"))
     mixed = paths.groupBy("node").agg(F.min("code").alias("low"), F.max("code").alias("high")).where("low != high")
     shared = paths.join(mixed, "node", "left_semi").select("code").distinct()
     classes = classes.join(shared, "code", "left_semi")
     classes = stored(rows.select("__row", F.col(quoted(text)).alias("__text")).join(classes, "__row"), "candidates")
-    roots, links = classes.select("code", F.col("code").alias("root")), None
+    bodies = classes.select("code", F.col("__text").alias("text"))
+    roots, links, large = classes.select("code", F.col("code").alias("root")), None, []
+
+    def joined(new: DataFrame) -> tuple[DataFrame, DataFrame]:
+        new = stored(new, "links")
+        both = components(new if links is None else links.select(F.col("code").alias("a"), F.col("root").alias("b")).union(new))
+        return both, classes.select("code").join(both, "code", "left").select("code", F.coalesce("root", "code").alias("root"))
+
     for trees in (range(FIRST_TREES), range(FIRST_TREES, TREES)):
-        nodes = _nodes(classes.select("code", "nodes").join(roots, "code"), trees)
-        texts = nodes.join(classes.select("code", F.col("__text").alias("text")), "code")
-        texts = texts.repartition("node").sortWithinPartitions("node").select("node", "code", "root", "text")
-        new = stored(texts.mapInArrow(_link(threshold), "a bigint, b bigint"), "links")
-        links = components(new if links is None else links.select(F.col("code").alias("a"), F.col("root").alias("b")).union(new))
-        roots = classes.select("code").join(links, "code", "left").select("code", F.coalesce("root", "code").alias("root"))
+        nodes, cut = _nodes(classes.select("code", "nodes").join(roots, "code"), trees)
+        large.append(cut)
+        texts = nodes.join(bodies, "code").repartition("node").sortWithinPartitions("node").select("node", "code", "root", "text")
+        links, roots = joined(texts.mapInArrow(_link(threshold), "a bigint, b bigint"))
+    left = large[0].union(large[1]).join(roots, "code")
+    mixed = left.groupBy("node").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low != high")
+    left = left.join(mixed, "node", "left_semi").groupBy("code", "root").agg(F.max("size").alias("size"))
+    left = stored(left, "large-nodes")
+    if not left.isEmpty():
+        links, roots = joined(_exact_links(left, bodies, threshold))
     named = links.select(F.col("code").alias("__code"), F.col("root").alias("__root"))
     group = F.when(F.col("n_shingles") > 0, F.coalesce("__root", "__code")).alias("group")
     return rows.join(named, "__code", "left").select(*map(quoted, columns), "n_shingles", group)

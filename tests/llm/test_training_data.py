@@ -75,6 +75,18 @@ def test_near_duplicates_match_all_pairs(docs, texts, empty):
     assert near_duplicates.drop_near_duplicates(empty).count() == 0
 
 
+def test_near_duplicates_on_one_template_are_all_found(spark):
+    rng = random.Random(6)
+    word = lambda: "".join(rng.choices("abcdefghij", k=9))
+    template, texts = " ".join(word() for _ in range(164)), []
+    for _ in range(400):  # 0.80 similar through the template, but 0.875 within a pair
+        same = " ".join(word() for _ in range(8))
+        texts += [" ".join([template, same, *(word() for _ in range(12))]) for _ in range(2)]
+    table = spark.createDataFrame([*enumerate(texts)], "doc_id long, text string")
+    group = {r.doc_id: r.group for r in near_duplicates.group_near_duplicates(table).collect()}
+    assert all(group[k] == group[k + 1] for k in range(0, 800, 2)) and len({*group.values()}) == 400
+
+
 def test_personal_data_is_found_and_masked(spark):
     text = "é a.b@mail.example.org, 10.0.0.255 1.2.3.999 4111 1111 1111 1111 +49 (30) 1234-567 password=abc1234"
     spans = personal_data.find_spans(text)
