@@ -1,32 +1,54 @@
-"""Streaming payload deduplication with state that ages out after a retention period.
+"""Streaming payload deduplication that remembers a payload for a retention period.
 
 Arrival time is the ingestion stamp of each response.  A (domain, snapshot,
-body hash) seen once is dropped when it shows up again until its state
-expires.  ``dropDuplicatesWithinWatermark`` keeps a key until the watermark
-passes its event time plus the delay, so a delay of half the retention expires
-a key once the greatest arrival seen is a full retention period past it.
-Expiry follows arrival time, never the snapshot date, since backfills deliver
-old snapshots.
+body hash) that was kept suppresses its repeats until they arrive more than
+the retention period after it.  Each micro-batch is compared with the rows kept
+so far, which are the output itself, so there is no watermark and a payload
+that arrives late is never lost.  A batch that runs again after a failure finds
+its own rows there and adds none twice.  Expiry follows arrival time, never the
+snapshot date, since backfills deliver old snapshots.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from shopsnap.sources.landing import route
 
 RETENTION_DAYS = 30
+KEYS = ("domain", "snapshot_date", "body_sha256")
+KEPT = "domain STRING, snapshot_date DATE, ingestion_ts BIGINT, body_sha256 STRING, body STRING"
 
 
-def dedupe_payload_stream(responses: DataFrame, retention_days: int = RETENTION_DAYS) -> DataFrame:
-    """Accepted responses with repeats dropped while their state lives."""
+def new_payloads(accepted: DataFrame, kept: DataFrame, retention_days: int = RETENTION_DAYS) -> DataFrame:
+    """The rows of ``accepted`` that no kept row, old or new, suppresses."""
+    arrived = accepted.select(*KEYS, F.col("ingestion_ts").alias("new"), F.lit(None).cast("bigint").alias("old"), "body")
+    known = kept.select(*KEYS, F.lit(None).cast("bigint").alias("new"), F.col("ingestion_ts").alias("old"), F.lit(None).cast("string").alias("body"))
+    seen = arrived.union(known).groupBy(*KEYS).agg(
+        F.array_sort(F.collect_set("new")).alias("times"), F.max("old").alias("last"), F.max("body").alias("body"))
+
+    def keep(chosen, time):
+        last = F.coalesce(F.try_element_at(chosen, F.lit(-1)), F.col("last"))
+        return F.when(last.isNull() | (time > last + retention_days * 86_400_000), F.concat(chosen, F.array(time))).otherwise(chosen)
+
+    times = F.aggregate("times", F.array().cast("array<bigint>"), keep)
+    return seen.select("domain", "snapshot_date", F.explode(times).alias("ingestion_ts"), "body_sha256", "body")
+
+
+def dedupe_payload_stream(
+    responses: DataFrame, path: str, checkpoint: str, retention_days: int = RETENTION_DAYS
+) -> StreamingQuery:
+    """Append accepted responses without repeats to the Parquet folder ``path``; stops when all input is read."""
+    spark = responses.sparkSession
+    spark.createDataFrame([], KEPT).write.mode("append").parquet(path)
     accepted = responses.filter(route() == "accept").select(
-        "domain", "snapshot_date", "ingestion_ts",
-        F.sha2(F.col("body"), 256).alias("body_sha256"), "body",
-        F.timestamp_millis("ingestion_ts").alias("_arrival"),
-    )
-    half = retention_days * 12
-    deduped = accepted.withWatermark("_arrival", f"{half} hours").dropDuplicatesWithinWatermark(
-        ["domain", "snapshot_date", "body_sha256"])
-    return deduped.select("domain", "snapshot_date", "ingestion_ts", "body_sha256", "body")
+        "domain", "snapshot_date", "ingestion_ts", F.sha2(F.col("body"), 256).alias("body_sha256"), "body")
+
+    def add(batch: DataFrame, _: int) -> None:
+        kept = batch.sparkSession.read.schema(KEPT).parquet(path)
+        new_payloads(batch, kept, retention_days).write.mode("append").parquet(path)
+
+    return (accepted.writeStream.foreachBatch(add).option("checkpointLocation", checkpoint)
+            .trigger(availableNow=True).start())

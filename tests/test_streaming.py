@@ -41,12 +41,23 @@ def test_restart_reads_only_new_objects_and_adds_no_duplicates(spark):
 
 
 def test_payload_dedupe_forgets_after_the_retention(spark):
+    # A comes back once it arrives more than 30 days after it was kept.
+    arrivals = [("A", 0), ("A", 10), ("B", 40), ("A", 45), ("C", 50), ("A", 55)]
+    kept = _dedupe(spark, arrivals)
+    assert kept == [("A", 0), ("A", 45), ("B", 40), ("C", 50)]
+
+
+def test_payload_dedupe_keeps_late_payloads(spark):
+    # L was never seen and comes 40 days late; the late A is a repeat of day 0.
+    assert _dedupe(spark, [("A", 0), ("B", 60), ("C", 61), ("L", 20), ("A", 21)]) == [
+        ("A", 0), ("B", 60), ("C", 61), ("L", 20)]
+
+
+def _dedupe(spark, arrivals):
+    """Bodies and arrival days that remain when each arrival is a batch of its own."""
     src, out, ck = (tempfile.mkdtemp(prefix=p) for p in ("resp-", "out-", "ck-"))
     ddl = "domain STRING, snapshot_date DATE, ingestion_ts BIGINT, status INT, content_type STRING, body STRING"
     d = dt.date(2024, 1, 7)
-    # State is evicted at the end of a micro-batch, after that batch's rows were checked: A's
-    # state (first seen on day 0) is gone once a batch has run with the watermark past day 15.
-    arrivals = [("A", 0), ("A", 10), ("B", 40), ("A", 45), ("C", 50), ("A", 55)]
     for i, (body, day) in enumerate(arrivals):
         rows = [("products", d, BASE_MS + day * DAY_MS, 200, "application/json", f'[{{"k": "{body}"}}]')]
         folder = os.path.join(src, f"batch={i:03d}")
@@ -56,7 +67,5 @@ def test_payload_dedupe_forgets_after_the_retention(spark):
             os.utime(os.path.join(folder, name), (1_700_000_000 + i * 60, 1_700_000_000 + i * 60))
     stream = (spark.readStream.schema(ddl).option("maxFilesPerTrigger", 1)
               .option("recursiveFileLookup", "true").parquet(src))
-    (dedupe_payload_stream(stream).writeStream.format("parquet").option("path", out)
-     .option("checkpointLocation", ck).trigger(availableNow=True).start().awaitTermination())
-    kept = sorted((r.body, (r.ingestion_ts - BASE_MS) // DAY_MS) for r in spark.read.parquet(out).collect())
-    assert kept == [('[{"k": "A"}]', 0), ('[{"k": "A"}]', 55), ('[{"k": "B"}]', 40), ('[{"k": "C"}]', 50)]
+    dedupe_payload_stream(stream, out, ck).awaitTermination()
+    return sorted((json.loads(r.body)[0]["k"], (r.ingestion_ts - BASE_MS) // DAY_MS) for r in spark.read.parquet(out).collect())
