@@ -9,7 +9,9 @@ of the item and checks it. The kinds, in the order in which spans are listed:
 - ``card``: 13 to 19 digits, single spaces or hyphens between them, that pass the Luhn check
 - ``phone``: a plus sign and 9 to 15 digits
 - ``url``: a web address, which may name a person's page
-- ``account``: the value after a word such as ``password``, ``token`` or ``iban`` and ``=`` or ``:``
+- ``account``: any value after a word such as ``password`` or ``token`` and ``=`` or ``:``; after a word such as
+  ``account`` or ``iban``, an IBAN with right check digits, a number of six digits or more, both also in groups
+  and without a colon, or after ``=`` or ``:`` another value with a digit
 
 Items of one kind never overlap; the leftmost wins, and a candidate that fails its check is passed over
 whole. Null and empty texts have no items.
@@ -29,8 +31,9 @@ from shopsnap.llm.frames import map_texts
 
 KINDS = ("email", "ip", "card", "phone", "url", "account")
 SCHEMES = ("http://", "https://", "ftp://")
-#: Words that introduce an account number or a credential.
-CUES = ("account", "acct", "api_key", "apikey", "iban", "passport", "passwd", "password", "pwd", "secret", "ssn", "token", "username")
+#: Words that introduce a credential, and those that introduce the number of an account or a document.
+SECRETS = ("api_key", "apikey", "passwd", "password", "pwd", "secret", "token", "username")
+NUMBERED = ("account", "acct", "iban", "passport", "ssn")
 
 _LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
 _DOMAIN = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
@@ -39,6 +42,10 @@ _CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _DIGITS = re.compile(r"[0-9]+")
 _URL = re.compile(r"[^\s<>\"']*[^\s<>\"'.,;:!?)]")
+_SECRET = re.compile(r"[\"']?\s{0,3}[=:]{1,2}\s{0,3}(?:\"([^\"\n]+)\"|'([^'\n]+)'|[\"']?([^\s\"']\S*(?<![.,;:)\]}\"'])))")
+_NAMED = r"(?i:[ _]?(?:number|no|nr|id)\b\.?)?[\"']?(?:\s{0,3}[=:#]\s{0,3}|\s{1,3})[\"']?"
+_IBAN = re.compile(_NAMED + r"([A-Z]{2}[0-9]{2}(?:[ -]?[A-Z0-9]){11,30})")
+_NUMBER = re.compile(_NAMED + r"([A-Za-z]{0,3}[0-9]+(?:[ -][0-9]{2,})*)(?![A-Za-z0-9])")
 _VALUE = re.compile(r"(?:[ _](?:no|number|id))?\"?'?\s{0,3}[=:]\s{0,3}[\"']?([A-Za-z0-9+/_.-]{6,})")
 
 
@@ -49,7 +56,7 @@ def _anchors() -> ahocorasick.Automaton:
         found.add_word(word, ("digit", 1))
     found.add_word("@", ("email", 1))
     found.add_word("+", ("phone", 1))
-    for kind, words in (("url", SCHEMES), ("account", CUES)):
+    for kind, words in (("url", SCHEMES), ("account", SECRETS + NUMBERED)):
         for word in words:
             for form in {word, word.upper(), word.capitalize()}:
                 found.add_word(form, (kind, len(form)))
@@ -62,6 +69,29 @@ def _luhn(digits: str) -> bool:
     return (sum(map(int, digits[-1::-2])) + sum(doubled)) % 10 == 0
 
 
+def _iban_end(text: str, start: int, end: int) -> int:
+    """Where the longest IBAN with right check digits ends, or 0; words in capitals may follow it."""
+    for stop in range(end, start + 14, -1):
+        if text[stop - 1].isalnum() and not text[stop : stop + 1].isalnum():
+            signs = text[start:stop].replace(" ", "").replace("-", "")
+            if len(signs) >= 15 and int("".join(str(int(c, 36)) for c in signs[4:] + signs[:4])) % 97 == 1:
+                return stop
+    return 0
+
+
+def _account(text: str, cue: str, at: int) -> tuple[int, int] | None:
+    """The span of the value that a cue introduces; ``at`` is where the cue ends."""
+    if cue.lower() in SECRETS:
+        item = _SECRET.match(text, at)
+        return item.span(item.lastindex) if item else None
+    if (item := _IBAN.match(text, at)) and (end := _iban_end(text, *item.span(1))):
+        return item.start(1), end
+    if (item := _NUMBER.match(text, at)) and sum(c.isdigit() for c in item[1]) >= 6:
+        return item.span(1)
+    item = _VALUE.match(text, at)
+    return item.span(1) if item and any(c.isdigit() for c in item[1]) else None
+
+
 def find_spans(text: str) -> dict[str, list[tuple[int, int]]]:
     """Start and end of each item in a text, by kind, in code points."""
     spans: dict[str, list[tuple[int, int]]] = {kind: [] for kind in KINDS}
@@ -99,9 +129,9 @@ def find_spans(text: str) -> dict[str, list[tuple[int, int]]]:
             if item := _URL.match(text, last + 1):
                 free["url"] = item.end()
                 spans["url"].append((at, item.end()))
-        elif (item := _VALUE.match(text, last + 1)) and any(c.isdigit() for c in item[1]):
-            free["account"] = item.end()
-            spans["account"].append(item.span(1))
+        elif span := _account(text, text[at : last + 1], last + 1):
+            free["account"] = span[1]
+            spans["account"].append(span)
     return spans
 
 

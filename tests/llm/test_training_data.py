@@ -99,6 +99,21 @@ def test_personal_data_is_found_and_masked(spark):
     assert not any("@" in (t or "") or "abc1234" in (t or "") for _, t in masked)
 
 
+@pytest.mark.parametrize("text, value", [  # all made up for the test
+    ("IBAN: DE89 3704 0044 0532 0130 00 BIC", "DE89 3704 0044 0532 0130 00"),
+    ("my iban DE89370400440532013000.", "DE89370400440532013000"),
+    ("account number 12345678, thanks", "12345678"),
+    ("Account No. 1234 5678 90", "1234 5678 90"),
+    ("acct: AB-12/9931", "AB-12/9931"),
+    ("password: correcthorse.", "correcthorse"),
+    ('{"password": "two words", "n": 1}', "two words"),
+    ("secret=a,b!c", "a,b!c"),
+    ("an account of 12 people, no password needed", None),
+])
+def test_each_cue_has_its_values(text, value):
+    assert [text[a:b] for a, b in personal_data.find_spans(text)["account"]] == ([value] if value else [])
+
+
 def test_token_files_give_back_the_library_ids(spark, docs, texts, tmp_path, empty):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     token_files.write_token_files(docs, str(tmp_path / "ids"), path)
