@@ -3,7 +3,8 @@
 Documents fall into cells by source, language and topic. Iterative proportional fitting rakes the cells'
 token weights to the target shares of each of the three in turn until all hold. A document's chance of being
 kept is its cell's weight over the cell's tokens, scaled so that the wanted part of all tokens remains in
-expectation. A hash of its id and text decides, so reruns keep the same rows and repeated rows stay together.
+expectation. No cell can give more than it has: full cells are held there while the others are raked on, and if
+the targets are still out of reach, a smaller part of the tokens is kept, which is logged. A hash of its id and text decides, so reruns keep the same rows and repeated rows stay together.
 
 Null sources and languages are values of their own. Empty texts count as one token. An empty table stays
 empty. A target that no document can meet is left out, and the others are scaled up.
@@ -11,6 +12,8 @@ empty. A target that no document can meet is left out, and the others are scaled
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -39,44 +42,46 @@ def flattened_targets(cells: DataFrame, dimension: str, power: float) -> DataFra
     return totals.select(dimension, (F.pow("tokens", F.lit(power)) / F.lit(whole)).alias("share"))
 
 
-def rake(cells: DataFrame, targets: dict[str, DataFrame]) -> DataFrame:
-    """``cells`` with ``weight``: shares of the whole that meet each target's ``share`` by its value."""
+def rake(cells: DataFrame, targets: dict[str, DataFrame], kept_share: float) -> tuple[DataFrame, float]:
+    """``cells`` with ``weight``, and the part of all tokens that can be kept, at most ``kept_share``.
+
+    Weights are shares of what is kept. They meet each target's ``share`` by its value, and no cell needs more
+    tokens than it has.
+    """
     for dimension, target in targets.items():
         held = target.join(cells.select(dimension).distinct(), dimension, "left_semi")
         whole = held.agg(F.sum("share")).first()[0] or 1.0
         goal = held.select(dimension, (F.col("share") / F.lit(whole)).alias(f"__{dimension}"))
         cells = cells.join(goal, dimension, "left").fillna(0.0, [f"__{dimension}"])
     cells = stored(cells.withColumn("weight", F.col("tokens").cast("double")), "mixing-cells")
-    for _ in range(ROUNDS):
-        off = []
+    whole = cells.agg(F.sum("tokens")).first()[0] or 1
+    for dimension in targets:  # no value can give more than all its tokens
+        need = F.col("goal") - TOLERANCE / 2
+        sums = cells.groupBy(dimension).agg(F.sum("tokens").alias("tokens"), F.max(f"__{dimension}").alias("goal"))
+        most = sums.where(need > 0).agg(F.min(F.col("tokens") / F.lit(float(whole)) / need)).first()[0]
+        kept_share = min(kept_share, most if most is not None else kept_share)
+    rounds = 0
+    while True:
+        rounds += 1
+        full = F.col("tokens") / F.lit(kept_share * whole)
         for dimension in targets:
             sums = cells.groupBy(dimension).agg(F.sum("weight").alias("__sum"))
             cells = cells.join(sums, dimension)
             goal = F.col(f"__{dimension}")
-            off.append(F.max(F.abs(F.col("__sum") - goal)).alias(dimension))
-            cells = cells.withColumn("weight", F.when(F.col("__sum") > 0, F.col("weight") * goal / F.col("__sum")).otherwise(0.0))
+            weight = F.least(full, F.col("weight") * goal / F.col("__sum"))
+            cells = cells.withColumn("weight", F.when(F.col("__sum") > 0, weight).otherwise(0.0))
             cells = cells.withColumnRenamed("__sum", f"__sum_{dimension}")
         cells = stored(cells, "mixing-cells")
         gaps = [F.max(F.abs(F.col(f"__sum_{d}") - F.col(f"__{d}"))) for d in targets]
-        worst = cells.agg(F.greatest(*gaps, F.lit(0.0))).first()[0]
+        worst, held = cells.agg(F.greatest(*gaps, F.lit(0.0)), F.max(F.col("weight") >= full)).first()
         cells = cells.drop(*(f"__sum_{d}" for d in targets))
         if worst is None or worst < TOLERANCE:
             break
-    return cells.drop(*(f"__{d}" for d in targets))
-
-
-def _scale(cells: DataFrame, kept_share: float) -> float:
-    """The factor on weight over tokens at which the expected tokens are the wanted part of all."""
-    low, high = 0.0, 64.0  # as powers of two
-    ratio = F.col("weight") / F.col("tokens")
-    whole = cells.agg(F.sum("tokens")).first()[0] or 0
-    for _ in range(3):
-        steps = [low + (high - low) * k / 32 for k in range(33)]
-        sums = [F.sum(F.col("tokens") * F.least(F.lit(1.0), ratio * F.lit(2.0**s))) for s in steps]
-        reached = cells.agg(*sums).first()
-        first = next((k for k, x in enumerate(reached) if (x or 0) >= kept_share * whole), 32)
-        low, high = steps[max(0, first - 1)], steps[first]
-    return 2.0**high
+        if rounds % ROUNDS == 0:
+            if not held:  # the targets contradict one another
+                break
+            kept_share *= 0.9
+    return cells.drop(*(f"__{d}" for d in targets)), kept_share
 
 
 def mix_sources(
@@ -84,6 +89,8 @@ def mix_sources(
 ) -> DataFrame:
     """A sample of the rows of ``docs`` that meets the targets, with ``topic`` and ``chance`` added.
 
+    ``kept_share`` of all tokens remain, or as many as the targets allow.
+
     ``targets`` maps ``source``, ``lang`` and ``topic`` to tables of a value and its ``share`` of the tokens.
     """
     text = F.coalesce("text", F.lit(""))
@@ -96,8 +103,11 @@ def mix_sources(
         "mixing-tokens",
     )
     targets = targets or {d: flattened_targets(cells, d, power) for d, power in FLATTEN.items()}
-    weighted = rake(cells, targets)
-    chance = F.least(F.lit(1.0), F.col("weight") / F.col("tokens") * F.lit(_scale(weighted, kept_share)))
+    weighted, share = rake(cells, targets, kept_share)
+    if share < kept_share:
+        logging.getLogger(__name__).warning("the targets allow to keep %.3f of the tokens, not %.3f", share, kept_share)
+    whole = cells.agg(F.sum("tokens")).first()[0] or 1
+    chance = F.least(F.lit(1.0), F.col("weight") / F.col("tokens") * F.lit(share * whole))
     chances = weighted.select(*(F.col(n).alias(f"__in_{n}") for n in named), chance.alias("__chance"))
     same = [marked_column.eqNullSafe(F.col(f"__in_{n}")) for n, marked_column in named.items()]
     joined = marked.join(chances, [s for s in same])

@@ -172,6 +172,10 @@ def test_mixture_meets_targets(spark):
     kept = mixing.mix_sources(table, {"source": share}, kept_share=0.4).groupBy("source").count().collect()
     sizes = {r.source: r["count"] for r in kept}
     assert abs(sizes["big"] - 800) < 100 and abs(sizes["small"] - 800) < 100
+    # There are only 1000 small ones, so the default share of all tokens is out of reach.
+    kept = mixing.mix_sources(table, {"source": share}).groupBy("source").count().collect()
+    sizes = {r.source: r["count"] for r in kept}
+    assert sizes["small"] == 1000 and abs(sizes["big"] - 1000) < 100
     assert mixing.mix_sources(table.limit(0)).count() == 0
 
 
