@@ -27,8 +27,6 @@ from shopsnap.llm.words import HashTable, hash_words, mix, slices, word_bounds
 
 #: Most words whose counts are sent to every executor.
 FREQUENT = 1 << 19
-#: Longest piece in bytes that is looked for.
-LONGEST = 16
 _CELLS = 1 << 21
 _LETTER = np.random.default_rng(11).integers(1, 1 << 63, 256, dtype=np.uint64)
 _LOWER = np.arange(256) + 32 * np.isin(np.arange(256), np.arange(65, 91))
@@ -131,7 +129,7 @@ def read_pieces(model_file: str) -> Pieces:
             weights.setdefault(bytes([int(piece[3:5], 16)]), 1e-6)
         elif not model.is_control(k) and not model.is_unknown(k):
             text = piece.replace("▁", " ").encode()
-            if 0 < len(text) <= LONGEST and b" " not in text[1:]:
+            if text and b" " not in text[1:]:
                 weights[text] = 1 / (10 - model.get_score(k))
     pieces = sorted(weights)
     shares = np.array([weights[p] for p in pieces])

@@ -200,6 +200,11 @@ def test_subword_lattice_sums_all_segmentations():
     assert np.isclose(np.exp(score[0]), 0.2 * 0.2 * 0.1 + 0.2 * 0.2 + 0.2 * 0.1 + 0.1)
 
 
+def test_long_pieces_are_read():
+    pieces = language_model.read_pieces(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    assert pieces.longest > 16
+
+
 def test_unigram_base_matches_counts(docs, texts):
     model = language_model.train_language_model(docs, os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
     words = [[*(t or "").split(), None] for t in texts]
