@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shopsnap.llm.byte_pairs import encode_texts
 from shopsnap.llm.frames import stored
-from shopsnap.llm.mixing import mix_sources
+from shopsnap.llm.mixing import sample_documents
 from shopsnap.llm.near_duplicates import drop_near_duplicates
 from shopsnap.llm.personal_data import mask_personal_data
 from shopsnap.llm.quality import keep_good_documents
@@ -36,7 +36,7 @@ def personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFr
 
 def source_mix(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents sampled to the target shares of sources, languages and topics."""
-    return mix_sources(docs).select(*docs.columns)
+    return sample_documents(docs)
 
 
 def token_ids(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from uuid import uuid4
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -19,12 +20,12 @@ def quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
-def stored(df: DataFrame, label: str) -> DataFrame:
-    """The rows written to a new folder in the shared checkpoint folder and read from there.
+def stored(df: DataFrame, label: str, folder: str | None = None) -> DataFrame:
+    """The rows written to a new folder in the shared checkpoint folder, or in ``folder``, and read from there.
 
     Later steps reuse them without computing them again, also after executors are lost.
     """
-    path = new_run_dir(df.sparkSession, label)
+    path = f"{folder}/{label}-{uuid4().hex}" if folder else new_run_dir(df.sparkSession, label)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 

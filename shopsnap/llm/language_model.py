@@ -215,7 +215,7 @@ def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
         (table["key"].to_numpy()[order], table["times"].to_numpy()[order].astype(np.int64))
     )
     pieces, end_log = model.pieces, model.end_log
-    end_base = np.log10(model.documents + 1)
+    end_base, end_known = np.log10(model.documents + 1), int(model.documents > 0)
 
     def work(texts: pa.Array) -> list[pa.Array]:
         keys, times = shared.value
@@ -235,7 +235,7 @@ def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
             code, number = np.unique(pair[0] * (len(found) + 1) + pair[1], return_counts=True)
             for column, values in zip(columns, (
                 count + 1,
-                np.bincount(owner, hit[which], size) + 1,
+                np.bincount(owner, hit[which], size) + end_known,
                 np.bincount(owner, base[which], size) + end_base,
                 (np.bincount(owner, log[which], size) + end_log) / np.log(10),
                 np.bincount(code // (len(found) + 1), minlength=size),

@@ -118,6 +118,12 @@ def mix_sources(
     )
 
 
+def sample_documents(docs: DataFrame) -> DataFrame:
+    """The rows of ``docs`` that the default mixture keeps, with their columns, whatever their names."""
+    packed = docs.select(F.struct("*").alias("__document"), "doc_id", "text", "source", "lang")
+    return mix_sources(packed).select("__document.*")
+
+
 def mixing_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The documents that the mixture keeps, with their cell and chance."""
     docs = spark.read.parquet(f"{data_dir}/documents.parquet")

@@ -27,6 +27,8 @@ from pyspark.sql import functions as F
 
 from shopsnap.llm.frames import map_texts, quoted, stored
 from shopsnap.llm.words import hash_words, mix, shingle_sets, slices, word_bounds
+from shopsnap.session import new_run_dir
+from shopsnap.sources.fs import delete_own
 
 TREES = 12
 FIRST_TREES = 2
@@ -109,7 +111,7 @@ def _link(threshold: int):
     return run
 
 
-def components(links: DataFrame) -> DataFrame:
+def components(links: DataFrame, folder: str | None = None) -> DataFrame:
     """``code`` and ``root``, the smallest code that can be reached, for all codes in ``links`` (a, b).
 
     Every code repeatedly hangs its neighbours on the smallest of them, until all hang on their root.
@@ -124,21 +126,21 @@ def components(links: DataFrame) -> DataFrame:
         kept = moved.join(down, "a").select(
             F.when(F.col("b") == F.col("root"), F.col("a")).otherwise(F.col("b")).alias("a"), F.col("root").alias("b")
         )
-        links = stored(kept.where("a != b").distinct(), "links")
+        links = stored(kept.where("a != b").distinct(), "links", folder)
         now = tuple(links.agg(F.count("*"), F.sum(F.hash("a", "b").cast("long"))).first())
         if now == before:
             return links.select(F.col("a").alias("code"), F.col("b").alias("root"))
         before = now
 
 
-def _nodes(classes: DataFrame, trees: range) -> tuple[DataFrame, DataFrame]:
+def _nodes(classes: DataFrame, trees: range, folder: str) -> tuple[DataFrame, DataFrame]:
     """All texts in nodes that may hold a new link, at most NODE in each, and those whose node was cut for that."""
     paths = classes.select("code", "root", F.explode(F.slice("nodes", trees.start + 1, len(trees))).alias("node"))
     sizes = paths.groupBy("node").agg(
         F.count("*").alias("size"), F.min("root").alias("low"), F.max("root").alias("high"), F.min("code").alias("first")
     )
     held = paths.join(sizes.where("low != high"), "node").select("code", "root", "node", "size", "first")
-    held = stored(held, "nodes")
+    held = stored(held, "nodes", folder)
     large = held.where(F.col("size") > NODE)
     blocks = F.ceil(F.col("size") / (NODE // 2)).cast("long")
     first = F.col("code") == F.col("first")
@@ -199,7 +201,7 @@ def _similar(threshold: int):
     return run
 
 
-def _exact_links(open_: DataFrame, texts: DataFrame, threshold: int) -> DataFrame:
+def _exact_links(open_: DataFrame, texts: DataFrame, threshold: int, folder: str) -> DataFrame:
     """All links between texts of ``open_`` (code, root, size of the largest node) that have different roots."""
     weights = open_.groupBy("root").agg(F.count("*").alias("weight"))
     held = open_.join(weights, "root").join(texts, "code")
@@ -210,13 +212,13 @@ def _exact_links(open_: DataFrame, texts: DataFrame, threshold: int) -> DataFram
     order = np.argsort(runs)
     common = texts.sparkSession.sparkContext.broadcast((runs[order], np.append(counts["count"].to_numpy(), 0)[order]))
     schema = "code bigint, root bigint, weight bigint, run bigint, left bigint, size bigint"
-    filed = stored(held.select("code", "root", "weight", "text").mapInArrow(_first_runs(threshold, common), schema), "first-runs")
+    filed = stored(held.select("code", "root", "weight", "text").mapInArrow(_first_runs(threshold, common), schema), "first-runs", folder)
     # Members of a run's largest group are linked with one another, so they only have to meet the others.
     tops = filed.groupBy("run").agg(
         F.min("root").alias("low"), F.max("root").alias("high"), F.max(F.struct("weight", "root")).alias("top")
     )
     filed = filed.join(tops.where("low != high"), "run")
-    filed = stored(filed.select("run", "code", "root", "left", "size", (F.col("root") != F.col("top.root")).alias("apart")), "shared-runs")
+    filed = stored(filed.select("run", "code", "root", "left", "size", (F.col("root") != F.col("top.root")).alias("apart")), "shared-runs", folder)
     # The shorter text of a pair shares an even earlier run.
     early = filed.where((100 + threshold) * F.col("left") >= 2 * threshold * F.col("size"))
     pairs = [
@@ -232,19 +234,17 @@ def _exact_links(open_: DataFrame, texts: DataFrame, threshold: int) -> DataFram
     return pairs.mapInArrow(_similar(threshold), "a bigint, b bigint")
 
 
-def group_near_duplicates(docs: DataFrame, threshold: int = 85, text: str = "text") -> DataFrame:
-    """All rows and columns of ``docs`` with ``n_shingles`` and ``group``, equal in rows that are linked.
+def _linked_rows(docs: DataFrame, threshold: int, text: str) -> tuple[DataFrame, DataFrame]:
+    """All rows with ``__row``, ``__size`` and ``__code`` of their set, and the ``root`` of each ``code`` that is linked.
 
-    Texts are linked if 100 times their common runs reach ``threshold`` times all their runs, and groups are
-    what links connect. ``group`` is null for texts without words.
+    Both are stored; what was needed to find them is deleted again.
     """
-    columns = [c for c in docs.columns if c not in ("n_shingles", "group")]
-    marked = docs.select(*map(quoted, columns)).withColumn("__row", F.monotonically_increasing_id())
-    marked = map_texts(
-        marked, "n_shingles bigint, __code bigint, __nodes array<bigint>", _branch, (*columns, "__row"), text
-    )
+    spark = docs.sparkSession
+    folder = new_run_dir(spark, "near-duplicate-search")
+    marked = docs.withColumn("__row", F.monotonically_increasing_id())
+    marked = map_texts(marked, "__size bigint, __code bigint, __nodes array<bigint>", _branch, marked.columns, text)
     rows = stored(marked, "near-duplicates")
-    filled = rows.where("n_shingles > 0")
+    filled = rows.where("__size > 0")
     classes = filled.groupBy(F.col("__code").alias("code")).agg(F.min("__row").alias("__row"))
     classes = filled.select("__row", F.col("__nodes").alias("nodes")).join(classes, "__row").select("code", "__row", "nodes")
     # Only texts that share a node with another class are needed again.
@@ -252,39 +252,60 @@ def group_near_duplicates(docs: DataFrame, threshold: int = 85, text: str = "tex
     mixed = paths.groupBy("node").agg(F.min("code").alias("low"), F.max("code").alias("high")).where("low != high")
     shared = paths.join(mixed, "node", "left_semi").select("code").distinct()
     classes = classes.join(shared, "code", "left_semi")
-    classes = stored(rows.select("__row", F.col(quoted(text)).alias("__text")).join(classes, "__row"), "candidates")
+    classes = stored(rows.select("__row", F.col(quoted(text)).alias("__text")).join(classes, "__row"), "candidates", folder)
     bodies = classes.select("code", F.col("__text").alias("text"))
     roots, links, large = classes.select("code", F.col("code").alias("root")), None, []
 
     def joined(new: DataFrame) -> tuple[DataFrame, DataFrame]:
-        new = stored(new, "links")
-        both = components(new if links is None else links.select(F.col("code").alias("a"), F.col("root").alias("b")).union(new))
+        new = stored(new, "links", folder)
+        both = components(new if links is None else links.select(F.col("code").alias("a"), F.col("root").alias("b")).union(new), folder)
         return both, classes.select("code").join(both, "code", "left").select("code", F.coalesce("root", "code").alias("root"))
 
     for trees in (range(FIRST_TREES), range(FIRST_TREES, TREES)):
-        nodes, cut = _nodes(classes.select("code", "nodes").join(roots, "code"), trees)
+        nodes, cut = _nodes(classes.select("code", "nodes").join(roots, "code"), trees, folder)
         large.append(cut)
         texts = nodes.join(bodies, "code").repartition("node").sortWithinPartitions("node").select("node", "code", "root", "text")
         links, roots = joined(texts.mapInArrow(_link(threshold), "a bigint, b bigint"))
     left = large[0].union(large[1]).join(roots, "code")
     mixed = left.groupBy("node").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low != high")
     left = left.join(mixed, "node", "left_semi").groupBy("code", "root").agg(F.max("size").alias("size"))
-    left = stored(left, "large-nodes")
+    left = stored(left, "large-nodes", folder)
     if not left.isEmpty():
-        links, roots = joined(_exact_links(left, bodies, threshold))
+        links, roots = joined(_exact_links(left, bodies, threshold, folder))
+    links = stored(links, "near-duplicate-links")
+    delete_own(spark, folder)
+    return rows.drop("__nodes"), links
+
+
+def _grouped(rows: DataFrame, links: DataFrame) -> DataFrame:
+    """``rows`` with ``__group``: the root of their code, or null for texts without words."""
     named = links.select(F.col("code").alias("__code"), F.col("root").alias("__root"))
-    group = F.when(F.col("n_shingles") > 0, F.coalesce("__root", "__code")).alias("group")
-    return rows.join(named, "__code", "left").select(*map(quoted, columns), "n_shingles", group)
+    group = F.when(F.col("__size") > 0, F.coalesce("__root", "__code"))
+    return rows.join(named, "__code", "left").withColumn("__group", group)
+
+
+def group_near_duplicates(docs: DataFrame, threshold: int = 85, text: str = "text") -> DataFrame:
+    """All rows and columns of ``docs`` with ``n_shingles`` and ``group``, equal in rows that are linked.
+
+    Texts are linked if 100 times their common runs reach ``threshold`` times all their runs, and groups are
+    what links connect. ``group`` is null for texts without words. Columns of these two names are replaced.
+    """
+    columns = [quoted(c) for c in docs.columns if c not in ("n_shingles", "group")]
+    rows = _grouped(*_linked_rows(docs.select(*columns), threshold, text))
+    return rows.select(*columns, F.col("__size").alias("n_shingles"), F.col("__group").alias("group"))
 
 
 def drop_near_duplicates(docs: DataFrame, threshold: int = 85, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """One row of each group, that with the smallest ``key``, and all rows whose text has no words."""
-    grouped = group_near_duplicates(docs.withColumn("__order", F.monotonically_increasing_id()), threshold, text)
-    order = F.struct(F.col(quoted(key)).isNull(), quoted(key), "__order")
-    grouped = stored(grouped.withColumn("__place", order), "near-duplicate-groups")
-    first = grouped.where("group is not null").groupBy("group").agg(F.min("__place").alias("__first"))
-    rows = grouped.join(first, "group", "left")
-    return rows.where("group is null or __place = __first").select(*map(quoted, docs.columns))
+    """One row of each group, that with the smallest ``key``, and all rows whose text has no words.
+
+    Texts are only carried to where they are compared; which rows go is decided on their numbers alone.
+    """
+    rows, links = _linked_rows(docs, threshold, text)
+    place = F.struct(F.col(quoted(key)).isNull(), quoted(key), "__row").alias("__place")
+    placed = _grouped(rows.where("__size > 0").select("__row", "__size", "__code", place), links)
+    first = placed.groupBy("__group").agg(F.min("__place").alias("__first"), F.count("*").alias("__rows")).where("__rows > 1")
+    spare = placed.join(first, "__group").where("__place != __first").select("__row")
+    return rows.join(spare, "__row", "left_anti").select(*map(quoted, docs.columns))
 
 
 def near_duplicate_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -101,7 +101,8 @@ def find_spans(text: str) -> dict[str, list[tuple[int, int]]]:
         if kind == "digit":
             if at >= free["ip"]:
                 if item := _IP.match(text, at):
-                    if all(len(part.lstrip("0")) <= 3 and int(part) <= 255 for part in item[0].split(".")):
+                    parts = [part.lstrip("0") or "0" for part in item[0].split(".")]
+                    if all(len(part) <= 3 and int(part) <= 255 for part in parts):
                         spans["ip"].append(item.span())
                 else:
                     item = _DIGITS.match(text, at)

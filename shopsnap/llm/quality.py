@@ -133,8 +133,9 @@ def judge_quality(docs: DataFrame, keep: Sequence[str], text: str = "text") -> D
 
 
 def keep_good_documents(docs: DataFrame) -> DataFrame:
-    """The rows of ``docs`` that pass, with their columns."""
-    return judge_quality(docs, docs.columns).where("kept").select(*map(quoted, docs.columns))
+    """The rows of ``docs`` that pass, with their columns, whatever their names."""
+    packed = docs.select(F.struct("*").alias("__document"), "text")
+    return judge_quality(packed, ["__document"]).where("kept").select("__document.*")
 
 
 def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -83,10 +83,14 @@ def _choose_words(rows: np.ndarray, buckets: np.ndarray, toxic: np.ndarray) -> n
 
 
 def fit_toxicity(texts: list[str], toxic: np.ndarray, ridge: float = 1.0, fairness: float = 10.0) -> ToxicityModel:
-    """Fit by Newton's method; ``fairness`` weighs the squared score changes of swapped texts."""
+    """Fit by Newton's method; ``fairness`` weighs the squared score changes of swapped texts.
+
+    Without examples of both kinds, all texts get one score: near the label that was seen, or one third if none was.
+    """
     toxic = np.asarray(toxic, float)
     if not len(toxic) or toxic.min() == toxic.max():
-        raise ValueError("training needs toxic and other documents")
+        odds = (toxic.sum() + 0.5) / ((1 - toxic).sum() + 1)
+        return ToxicityModel(np.zeros(1 << _BUCKETS, np.float32), float(np.log(odds)))
     rows, buckets = _word_buckets(pa.array(texts, pa.large_string()))
     terms = [[int(_word_buckets(pa.array([term]))[1][0]) for term in group] for group in IDENTITY_TERMS]
     words = np.unique(np.concatenate([_choose_words(rows, buckets, toxic), *terms])).astype(np.int64)
