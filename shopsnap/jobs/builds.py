@@ -19,7 +19,6 @@ from shopsnap.plans import build
 from shopsnap.plans import poll
 from shopsnap.schemas import domain_spec
 from shopsnap.sources.tables import Warehouse
-from shopsnap.sources.zone import EPOCH
 
 # -- Bronze -----------------------------------------------------------------------------
 
@@ -235,7 +234,7 @@ def full_build_on_branch(spark: SparkSession, data_dir: str, branch: str = "etl-
         health(on_branch).select(F.lit(branch).alias("branch"), "*"))
 
 
-def poll_and_refresh(spark: SparkSession, data_dir: str, last_seen: dt.datetime = EPOCH,
+def poll_and_refresh(spark: SparkSession, data_dir: str, last_seen: dt.datetime | None = None,
                      now: dt.datetime = DEFAULT_NOW) -> DataFrame:
     """Run the full build only when the raw-zone listing holds objects newer than the mark."""
     wh = fresh_warehouse(spark, "poll")

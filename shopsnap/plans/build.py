@@ -20,8 +20,11 @@ from pyspark.sql import functions as F
 from shopsnap.operators import gold, silver
 from shopsnap.operators.bronze import bronze_records
 from shopsnap.operators.quality import assert_healthy, table_health
+from shopsnap.plans import progress
+from shopsnap.plans.guard import exclusive_run
 from shopsnap.schemas import DOMAINS, domain_spec
 from shopsnap.sources import fs
+from shopsnap.sources.erased import without_erased
 from shopsnap.sources.raw import read_raw_json
 from shopsnap.sources.tables import Warehouse
 from shopsnap.sources.zone import DEFAULT_ROOT, list_objects, raw_zone_readiness
@@ -32,16 +35,24 @@ GOLD_ORDER = (
 )
 
 
+SILVER_OF = {"products": ("products",), "users": ("users",), "carts": ("cart_items", "carts")}
+
+
 class RawZoneNotReady(RuntimeError):
     pass
 
 
 def bronze_ingest(
     warehouse: Warehouse, domain: str, records: DataFrame, now: dt.datetime, batch_id: str = "manual"
-) -> None:
-    """Insert-only load of one domain's records into its Bronze table."""
-    spec = domain_spec(domain)
-    warehouse.insert_only(bronze_records(records, domain, now, batch_id), "bronze", spec.bronze_table)
+) -> list:
+    """Insert-only load of one domain's records into its Bronze table; returns the touched snapshot dates.
+
+    Customers whose data was erased are left out.
+    """
+    if domain == "users":
+        records = without_erased(warehouse, records)
+    batch = bronze_records(records, domain, now, batch_id)
+    return warehouse.insert_only(batch, "bronze", domain_spec(domain).bronze_table)
 
 
 def set_aside_path(warehouse: Warehouse) -> str:
@@ -81,8 +92,7 @@ def bronze_ingest_raw(
     """
     records, rejected = read_raw_json(warehouse.spark, raw_root, domain, glob, detail=True)
     rejected.withColumn("_batch_id", F.lit(batch_id)).write.mode("append").parquet(set_aside_path(warehouse))
-    spec = domain_spec(domain)
-    return warehouse.insert_only(bronze_records(records, domain, now, batch_id), "bronze", spec.bronze_table)
+    return bronze_ingest(warehouse, domain, records, now, batch_id)
 
 
 def run_full_build_from_raw(
@@ -92,10 +102,11 @@ def run_full_build_from_raw(
     listing, Bronze with set-aside for every domain, Silver, Gold and the health report."""
     listing = list_objects(warehouse.spark, raw_root, glob)
     check_ready(listing, fs.qualify(warehouse.spark, raw_root), tuple(DOMAINS), glob.lstrip("*"))
-    for domain in DOMAINS:
-        bronze_ingest_raw(warehouse, raw_root, domain, now, batch_id, glob)
-    build_silver(warehouse, now, batch_id=batch_id)
-    build_gold(warehouse)
+    with exclusive_run(warehouse):
+        for domain in DOMAINS:
+            bronze_ingest_raw(warehouse, raw_root, domain, now, batch_id, glob)
+        build_changed_silver(warehouse, now, batch_id)
+        rebuild_gold(warehouse)
     report = table_health(warehouse)
     assert_healthy(report)
     return report
@@ -111,12 +122,23 @@ def build_silver(
     never from the new batch alone, so an older delivery can never overwrite a
     newer one.
     """
-    def bronze(name: str) -> DataFrame:
-        return warehouse.read("bronze", name, snapshots)
+    for domain in DOMAINS:
+        build_silver_domain(warehouse, domain, now, snapshots, batch_id)
 
-    warehouse.upsert(silver.silver_products(bronze("products_raw"), now), "silver", "products", batch_id)
-    warehouse.upsert(silver.silver_users(bronze("users_raw"), now), "silver", "users", batch_id)
-    items = silver.silver_cart_items(bronze("carts_raw"), now).persist(StorageLevel.MEMORY_AND_DISK)
+
+def build_silver_domain(
+    warehouse: Warehouse, domain: str, now: dt.datetime, snapshots: Sequence[dt.date] | None = None,
+    batch_id: str | None = None,
+) -> None:
+    """Upsert the Silver tables of one domain; carts give cart items and carts."""
+    bronze = warehouse.read("bronze", domain_spec(domain).bronze_table, snapshots)
+    if domain == "products":
+        warehouse.upsert(silver.silver_products(bronze, now), "silver", "products", batch_id)
+        return
+    if domain == "users":
+        warehouse.upsert(silver.silver_users(bronze, now), "silver", "users", batch_id)
+        return
+    items = silver.silver_cart_items(bronze, now).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         warehouse.upsert(items, "silver", "cart_items", batch_id)
         warehouse.upsert(silver.cart_headers(items, now), "silver", "carts", batch_id)
@@ -124,6 +146,24 @@ def build_silver(
         items.unpersist()
 
 
+def build_changed_silver(warehouse: Warehouse, now: dt.datetime, batch_id: str | None = None) -> dict[str, list]:
+    """Upsert Silver for the snapshots whose Bronze rows differ from those it was last built from.
+
+    Each domain's state is saved once its tables are written, so a run that was interrupted is
+    made up for by the next one. Returns the snapshot dates by domain.
+    """
+    changed = {}
+    for domain in DOMAINS:
+        current = progress.bronze_digests(warehouse, domain)
+        built = progress.built_digests(warehouse, domain)
+        changed[domain] = sorted(date for date, digest in current.items() if built.get(date) != digest)
+        if changed[domain] or not all(warehouse.exists("silver", name) for name in SILVER_OF[domain]):
+            snapshots = changed[domain] if len(changed[domain]) < len(current) else None
+            build_silver_domain(warehouse, domain, now, snapshots, batch_id)
+            progress.save_built(warehouse, domain, current)
+    return changed
+
+
 def build_gold(
     warehouse: Warehouse,
     products: DataFrame | None = None,
@@ -150,6 +190,12 @@ def build_gold(
     return gold_counts(warehouse)
 
 
+def rebuild_gold(warehouse: Warehouse) -> None:
+    """Rebuild Gold from Silver, and note what it was built from."""
+    build_gold(warehouse)
+    progress.save_built(warehouse, "gold", progress.silver_state(warehouse))
+
+
 def gold_counts(warehouse: Warehouse) -> DataFrame:
     parts = [
         warehouse.read("gold", name).agg(F.count(F.lit(1)).cast("bigint").alias("n_rows"))
@@ -194,10 +240,11 @@ def run_full_build(
     Raises when a domain has no raw object or when the health check fails.
     """
     check_ready(listing if listing is not None else feed_listing(feeds), raw_root, list(feeds), ready_suffix)
-    for domain in DOMAINS:
-        bronze_ingest(warehouse, domain, feeds[domain], now, batch_id)
-    build_silver(warehouse, now, batch_id=batch_id)
-    build_gold(warehouse)
+    with exclusive_run(warehouse):
+        for domain in DOMAINS:
+            bronze_ingest(warehouse, domain, feeds[domain], now, batch_id)
+        build_changed_silver(warehouse, now, batch_id)
+        rebuild_gold(warehouse)
     report = table_health(warehouse)
     assert_healthy(report)
     return report
@@ -214,10 +261,10 @@ def refresh_snapshots(
     Returns the touched snapshot dates.
     """
     touched: set = set()
-    for domain, records in feeds.items():
-        batch = bronze_records(records, domain, now, batch_id)
-        touched.update(warehouse.insert_only(batch, "bronze", domain_spec(domain).bronze_table))
-    if touched:
-        build_silver(warehouse, now, sorted(touched), batch_id)
-        build_gold(warehouse)
+    with exclusive_run(warehouse):
+        for domain, records in feeds.items():
+            touched.update(bronze_ingest(warehouse, domain, records, now, batch_id))
+        if touched:
+            build_silver(warehouse, now, sorted(touched), batch_id)
+            build_gold(warehouse)
     return sorted(touched)

@@ -29,6 +29,18 @@ def qualify(spark: SparkSession, path: str) -> str:
     return str(fsys.makeQualified(p).toString())
 
 
+def create_new(spark: SparkSession, path: str) -> bool:
+    """Create an empty file; False when it exists already."""
+    fs, p = _fs_path(spark, path)
+    return bool(fs.createNewFile(p))
+
+
+def names(spark: SparkSession, path: str) -> list[str]:
+    """Names of the files and folders in a folder; none when it does not exist."""
+    fs, p = _fs_path(spark, path)
+    return sorted(s.getPath().getName() for s in fs.listStatus(p)) if fs.exists(p) else []
+
+
 def touch(spark: SparkSession, path: str) -> None:
     """Create an empty file."""
     fs, p = _fs_path(spark, path)

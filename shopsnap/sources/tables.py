@@ -26,9 +26,9 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopsnap.schemas import TableSpec, table_spec
@@ -70,6 +70,19 @@ class Warehouse:
     def on_branch(self, branch: str) -> Warehouse:
         return Warehouse(self.spark, self.root, branch, self.change_log)
 
+    def branches(self) -> list[str]:
+        """Names of the branches other than main that hold data."""
+        return fs.names(self.spark, f"{self.root}/_branches")
+
+    def state_path(self, name: str) -> str:
+        """Where this branch keeps what its runs have to remember."""
+        branch = "" if self.branch == MAIN else f"/_branches/{self.branch}"
+        return f"{self.root}{branch}/_state/{name}"
+
+    def owns(self, layer: str, name: str) -> bool:
+        """Whether this branch itself has written to the table."""
+        return fs.exists(self.spark, self.path(layer, name))
+
     def changes_path(self) -> str:
         if self.branch == MAIN:
             return f"{self.root}/_changes"
@@ -300,6 +313,49 @@ class Warehouse:
         finally:
             fs.delete_own(self.spark, stage_path)
 
+    def take_over(self, branch: str, layer: str, name: str) -> None:
+        """Replace partitions of this table, or all of it, by what ``branch`` has written.
+
+        The branch stays as it is, so an interrupted call can be repeated.
+        """
+        spec = table_spec(layer, name)
+        source = self._dir(spec, branch)
+        if not fs.exists(self.spark, source):
+            return
+        df = self._read_dir(spec, source)
+        if spec.partition_by is None or fs.exists(self.spark, f"{source}/{REPLACES_MAIN}"):
+            self.overwrite(df, layer, name)
+        else:
+            self._replace_partitions(df, spec)
+
+    def rewrite(self, layer: str, name: str, hit: Column, change: Callable[[DataFrame], DataFrame]) -> int:
+        """Write every partition with a row where ``hit`` is true anew, as ``change`` returns its rows.
+
+        Only what this branch has written itself is touched, and no old data file of those partitions remains.
+        Returns how many rows were hit.
+        """
+        spec = table_spec(layer, name)
+        if not self.owns(layer, name):
+            return 0
+        stored = self._read_dir(spec, self._dir(spec, self.branch))
+        part = F.col(spec.partition_by) if spec.partition_by else F.lit(None)
+        counts = {r[0]: r["n"] for r in stored.where(hit).groupBy(part.alias("part")).agg(F.count("*").alias("n")).collect()}
+        if not counts:
+            return 0
+        held = stored.where(part.isin([*counts])) if spec.partition_by else stored
+        staged, path = self._stage(change(held), f"{layer}-{name}-rewritten")
+        # Kept if the overwrite fails: it may then be the only full copy.
+        if spec.partition_by:
+            self._replace_partitions(staged, spec)
+            left = {r[0] for r in staged.select(part).distinct().collect()}
+            for value in counts.keys() - left:  # an overwrite skips partitions that get no rows
+                empty = staged.drop(spec.partition_by).limit(0).coalesce(1)
+                empty.write.mode("overwrite").parquet(f"{self._dir(spec, self.branch)}/{spec.partition_by}={value}")
+        else:
+            self.overwrite(staged, layer, name)
+        fs.delete_own(self.spark, path)
+        return sum(counts.values())
+
     def overwrite(self, df: DataFrame, layer: str, name: str) -> None:
         """Replace the table's data and schema entirely; partitions not rewritten disappear."""
         spec = table_spec(layer, name)
