@@ -55,6 +55,12 @@ def price_band(price: Column | str) -> Column:
     return expr.otherwise(PRICE_BAND_TOP)
 
 
+def plain_number(c: Column | str) -> Column:
+    """The number that a text spells in digits; NULL for anything else, such as ``NaN``, ``1.5d`` or ``0x10``."""
+    c = _col(c)
+    return F.when(c.rlike(r"^\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"), c.try_cast("double"))
+
+
 def zip_region(zipcode: Column | str) -> Column:
     first = F.substring(_col(zipcode), 1, 1)
     expr = None

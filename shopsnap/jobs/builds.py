@@ -26,7 +26,7 @@ from shopsnap.sources.tables import Warehouse
 def _bronze_job(spark: SparkSession, data_dir: str, domain: str, now: dt.datetime, batch_id: str) -> DataFrame:
     wh = fresh_warehouse(spark, f"bronze-{domain}")
     layers = Layers(spark, data_dir, now, batch_id)
-    build.bronze_ingest(wh, domain, layers.feeds[domain], now, batch_id)
+    build.bronze_ingest(wh, domain, layers.feed(domain), now, batch_id)
     return wh.read("bronze", domain_spec(domain).bronze_table)
 
 
@@ -101,7 +101,18 @@ def _gold_warehouse(spark: SparkSession, data_dir: str, now: dt.datetime):
 
 
 def _gold_table(spark: SparkSession, data_dir: str, name: str, now: dt.datetime) -> DataFrame:
-    wh, _ = _gold_warehouse(spark, data_dir, now)
+    """Build one Gold table, from no more feeds than it needs."""
+    layers = Layers(spark, data_dir, now)
+    alone = {
+        "dim_products": lambda: layers.dim_products,
+        "dim_users": lambda: layers.dim_users,
+        "agg_product_price_history": lambda: layers.price_history,
+    }
+    if name in alone:
+        wh = fresh_warehouse(spark, "gold")
+        wh.overwrite(alone[name](), "gold", name)
+    else:
+        wh, _ = _gold_warehouse(spark, data_dir, now)
     return wh.read("gold", name)
 
 

@@ -55,16 +55,15 @@ class Layers:
     now: dt.datetime = DEFAULT_NOW
     batch_id: str = DEFAULT_BATCH
 
-    @cached_property
-    def feeds(self) -> dict[str, DataFrame]:
-        return feeds(self.spark, self.data_dir)
+    def feed(self, domain: str) -> DataFrame:
+        return load(self.spark, self.data_dir, FEED_TABLES[domain])
 
     def bronze(self, domain: str) -> DataFrame:
-        return bronze_records(self.feeds[domain], domain, self.now, self.batch_id)
+        return bronze_records(self.feed(domain), domain, self.now, self.batch_id)
 
     def records(self, domain: str) -> DataFrame:
         """Typed records with snapshot and ingestion time: all Silver needs (no hash, no shuffle)."""
-        return with_path_metadata(typed_records(self.feeds[domain], domain), "_source_file", self.now)
+        return with_path_metadata(typed_records(self.feed(domain), domain), "_source_file", self.now)
 
     @cached_property
     def silver_products(self) -> DataFrame:

@@ -15,8 +15,9 @@ from pyspark.sql import functions as F
 def latest_per(df: DataFrame, keys: Sequence[str], order_by: Sequence[str]) -> DataFrame:
     """One row per ``keys``: the one with the greatest ``order_by`` tuple (NULLs lowest).
 
-    ``order_by`` should cover every column that matters, so that equal tuples mean equal rows.
+    Among equal tuples, the greatest other columns win, so reruns pick the same row. Each row is shipped once, as one
+    struct that begins with ``order_by``.
     """
-    others = [c for c in df.columns if c not in keys]
-    newest = F.max_by(F.struct(*others), F.struct(*order_by)).alias("_newest")
+    others = [c for c in df.columns if c not in keys and c not in order_by]
+    newest = F.max(F.struct(*order_by, *others)).alias("_newest")
     return df.groupBy(*keys).agg(newest).select(*(c if c in keys else F.col(f"_newest.{c}").alias(c) for c in df.columns))

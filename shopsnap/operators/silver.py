@@ -23,6 +23,7 @@ from shopsnap.functions.text import (
     cart_date,
     email_is_valid,
     full_name,
+    plain_number,
     price_band,
     title_words,
     trim_spaces,
@@ -86,8 +87,8 @@ def flatten_users(bronze: DataFrame) -> DataFrame:
         trim_spaces("address.street").alias("street"),
         as_int("address.number").alias("street_number"),
         trim_spaces("address.zipcode").alias("zipcode"),
-        F.col("address.geolocation.lat").try_cast("double").alias("latitude"),
-        F.col("address.geolocation.long").try_cast("double").alias("longitude"),
+        plain_number("address.geolocation.lat").alias("latitude"),
+        plain_number("address.geolocation.long").alias("longitude"),
         "snapshot_date", "ingestion_ts",
     ).filter(F.col("user_id").isNotNull())
 
