@@ -83,3 +83,42 @@ PUBLISH_REPORTS_SQL = "\nUNION ALL ".join([
     _published("customer_360", reporting_sql.CUSTOMER_360_SQL),
     _published("customer_directory", reporting_sql.CUSTOMER_DIRECTORY_SQL, revenue=False),
 ])
+
+CUSTOMER_REACH_SQL = GOLD_CTES + """, lines AS (
+  SELECT DISTINCT scope, group_name, snapshot_month, user_id,
+    left(snapshot_month, 4)::INT * 12 + right(snapshot_month, 2)::INT AS i
+  FROM (SELECT 'all' AS scope, NULL AS group_name, snapshot_month, user_id FROM g_fact
+    UNION ALL SELECT 'category', category, snapshot_month, user_id FROM g_fact
+    UNION ALL SELECT 'us_region', us_region, snapshot_month, user_id FROM g_fact)),
+months AS (SELECT DISTINCT scope, group_name, snapshot_month, i FROM lines)
+SELECT m.scope, m.group_name, m.snapshot_month, count(DISTINCT l.user_id) FILTER (l.i = m.i) AS n_customers,
+  count(DISTINCT l.user_id) FILTER (l.i > m.i - 3) AS n_customers_quarter, count(DISTINCT l.user_id) AS n_customers_to_date
+FROM months m JOIN lines l ON l.scope = m.scope AND l.group_name IS NOT DISTINCT FROM m.group_name AND l.i <= m.i
+GROUP BY ALL"""
+
+SUSPICIOUS_PRICES_SQL = SILVER_CTES + """, placed AS (
+  SELECT product_id, snapshot_date, price, row_number() OVER (PARTITION BY product_id ORDER BY snapshot_date) AS k,
+    count(*) OVER (PARTITION BY product_id) AS n FROM s_products),
+near AS (
+  SELECT a.product_id, a.snapshot_date, a.price, b.price AS other FROM placed a JOIN placed b
+  ON a.product_id = b.product_id AND a.n >= 7 AND b.k - greatest(1, least(a.k - 3, a.n - 6)) BETWEEN 0 AND 6),
+usual AS (SELECT *, median(other) OVER (PARTITION BY product_id, snapshot_date) AS usual_price FROM near),
+judged AS (
+  SELECT product_id, snapshot_date, price, usual_price, median(abs(other - usual_price)) AS spread FROM usual GROUP BY ALL)
+SELECT * FROM judged WHERE abs(price - usual_price) > 4 * greatest(spread, usual_price / 8)"""
+
+CART_CHANGES_SQL = SILVER_CTES + """, snapshots AS (
+  SELECT cart_id, snapshot_date, lag(snapshot_date) OVER (PARTITION BY cart_id ORDER BY snapshot_date) AS previous
+  FROM (SELECT DISTINCT cart_id, snapshot_date FROM s_items)),
+products AS (
+  SELECT DISTINCT s.cart_id, s.snapshot_date, s.previous, i.product_id FROM snapshots s JOIN s_items i
+  ON i.cart_id = s.cart_id AND i.snapshot_date IN (s.snapshot_date, s.previous)),
+both_sides AS (
+  SELECT p.cart_id, p.product_id, p.snapshot_date, coalesce(a.quantity, 0) AS quantity_before,
+    coalesce(b.quantity, 0) AS quantity_after
+  FROM products p
+  LEFT JOIN s_items a ON (a.cart_id, a.product_id, a.snapshot_date) = (p.cart_id, p.product_id, p.previous)
+  LEFT JOIN s_items b ON (b.cart_id, b.product_id, b.snapshot_date) = (p.cart_id, p.product_id, p.snapshot_date))
+SELECT *, CASE WHEN quantity_before = 0 THEN 'added' WHEN quantity_after = 0 THEN 'removed'
+  WHEN quantity_after > quantity_before THEN 'raised' ELSE 'lowered' END AS change
+FROM both_sides WHERE quantity_before != quantity_after"""

@@ -86,3 +86,15 @@ SELECT domain, snapshot_date, count(*)::BIGINT AS n_objects, min(ingestion_ts) A
   max(floor((epoch_us(ingestion_ts) - epoch_us(snapshot_date::TIMESTAMP)) / 86400000000))::BIGINT AS max_days_late
 FROM meta GROUP BY domain, snapshot_date
 ORDER BY max_days_late DESC NULLS LAST, domain ASC NULLS LAST, snapshot_date ASC NULLS LAST"""
+
+API_OUTAGES_SQL = f"""WITH routed AS (SELECT domain, snapshot_date, ingestion_ts, {_ROUTE} = 'accept' AS ok FROM fetch_responses),
+calls AS (SELECT domain, ingestion_ts, bool_or(ok) AS ok FROM routed GROUP BY ALL),
+followed AS (
+  SELECT *, min(CASE WHEN ok THEN ingestion_ts END) OVER (PARTITION BY domain ORDER BY ingestion_ts
+    ROWS BETWEEN 1 FOLLOWING AND UNBOUNDED FOLLOWING) AS ended_ms FROM calls),
+asked AS (
+  SELECT f.domain, f.ended_ms, f.ingestion_ts, CASE WHEN NOT EXISTS (SELECT 1 FROM routed d WHERE d.ok AND d.domain = r.domain
+    AND d.snapshot_date = r.snapshot_date) THEN r.snapshot_date END AS missing
+  FROM followed f JOIN routed r ON r.domain = f.domain AND r.ingestion_ts = f.ingestion_ts WHERE NOT f.ok)
+SELECT domain, min(ingestion_ts) AS started_ms, ended_ms, ended_ms - min(ingestion_ts) AS duration_ms,
+  count(DISTINCT ingestion_ts) AS n_calls, count(DISTINCT missing) AS n_missing FROM asked GROUP BY domain, ended_ms"""

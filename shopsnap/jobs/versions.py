@@ -61,3 +61,10 @@ def add_catalog_column(spark: SparkSession, data_dir: str, column: str = "curren
     """Add a nullable column to the stored catalogue without rewriting its data files."""
     table = _stored(spark, data_dir)
     return table.add_columns(f"`{column}` {dtype}").select(*CATALOG_COLUMNS, *v.VERSION_COLUMNS, column)
+
+
+def merge_catalog_branch(spark: SparkSession, data_dir: str, branch: str = "price-trial",
+                         committed_at: dt.datetime = dt.datetime(2024, 7, 1, 12, tzinfo=UTC)) -> DataFrame:
+    """Merge a branch of the stored catalogue into main, and tell which products changed where."""
+    merged = v.merge_branch(_stored(spark, data_dir), branch, committed_at)
+    return merged.select("product_id", "outcome", "in_merged", "title", "category", "price")

@@ -110,3 +110,32 @@ class VersionedTable:
         """Add nullable columns by changing the table's schema only; returns the table."""
         self.spark.sql(f"ALTER TABLE {self.name} ADD COLUMNS ({ddl})")
         return self.read()
+
+
+def merge_branch(table: VersionedTable, branch: str, committed_at: dt.datetime, key: str = "product_id") -> DataFrame:
+    """Merge a branch into main and save the result as main's next version; returns what became of each key.
+
+    Both heads are compared with the state that the branch began from, in one pass over the three. ``outcome`` tells which
+    head changed a row: ``unchanged``, ``main``, ``branch``, ``both`` if alike, or ``conflict``. Changes of the branch are taken, and main
+    wins a conflict. ``in_merged`` tells whether the merged state holds the row. An unknown branch saves nothing.
+    """
+    versions = table.read()
+    columns = [c for c in versions.columns if c not in (key, *VERSION_COLUMNS)]
+    ids = versions.groupBy("_branch").agg(F.min("_version").alias("first"), F.max("_version").alias("head"))
+    ids = {r["_branch"]: r for r in ids.where(F.col("_branch").isin(MAIN, branch)).collect()}
+    trial = ids.get(branch)
+    before = (F.col("_branch") == MAIN) & (F.col("_version") < F.lit(trial and trial["first"]))
+    base = versions.where(before).agg(F.max("_version")).first()[0]
+    main = ids[MAIN]["head"] if MAIN in ids else None
+    heads = {"_main": main, "_trial": trial and trial["head"], "_base": base}
+    state = F.struct(*columns)
+    rows = versions.where(F.col("_version").isin([v for v in heads.values() if v is not None]) & F.lit(trial is not None))
+    rows = rows.groupBy(key).agg(*(F.max(F.when(F.col("_version") == F.lit(v), state)).alias(n) for n, v in heads.items()))
+    same = lambda a, b: F.col(a).eqNullSafe(F.col(b))
+    outcome = (F.when(same("_main", "_base") & same("_trial", "_base"), "unchanged").when(same("_trial", "_base"), "main")
+               .when(same("_main", "_base"), "branch").when(same("_main", "_trial"), "both").otherwise("conflict"))
+    merged = rows.withColumn("outcome", outcome).withColumn(
+        "_merged", F.when(F.col("outcome") == "branch", F.col("_trial")).otherwise(F.col("_main")))
+    if trial is not None:
+        table.append_version(merged.where("_merged is not null").select(key, "_merged.*"), MAIN, committed_at)
+    return merged.select(key, "outcome", F.col("_merged").isNotNull().alias("in_merged"), "_merged.*")
