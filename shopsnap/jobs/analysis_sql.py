@@ -122,3 +122,32 @@ both_sides AS (
 SELECT *, CASE WHEN quantity_before = 0 THEN 'added' WHEN quantity_after = 0 THEN 'removed'
   WHEN quantity_after > quantity_before THEN 'raised' ELSE 'lowered' END AS change
 FROM both_sides WHERE quantity_before != quantity_after"""
+
+REVENUE_CHANGE_DRIVERS_SQL = GOLD_CTES + """, sales AS (
+  SELECT category, snapshot_month AS m, product_id, sum(round(line_revenue * 100)::HUGEINT)::HUGEINT AS r, sum(quantity)::HUGEINT AS u
+  FROM g_fact WHERE line_revenue IS NOT NULL GROUP BY ALL),
+months AS (
+  SELECT category, m, lag(m) OVER (PARTITION BY category ORDER BY m) AS p FROM (SELECT DISTINCT category, m FROM sales)),
+new AS (SELECT s.*, o.p FROM sales s JOIN months o ON s.category IS NOT DISTINCT FROM o.category AND s.m = o.m AND o.p IS NOT NULL),
+old AS (SELECT s.*, o.m AS n FROM sales s JOIN months o ON s.category IS NOT DISTINCT FROM o.category AND s.m = o.p),
+pairs AS (
+  SELECT coalesce(a.category, b.category) AS category, coalesce(a.m, b.n) AS m, a.r, b.r AS q,
+    a.r * b.u - a.u * b.r AS beyond, b.u
+  FROM new a FULL JOIN old b ON a.category IS NOT DISTINCT FROM b.category AND a.m = b.n AND a.product_id = b.product_id),
+effects AS (SELECT *, sign(beyond)::HUGEINT * ((2 * abs(beyond) + u) // (2 * u)) AS e FROM pairs)
+SELECT category, m AS snapshot_month, coalesce(sum(r), 0)::DOUBLE / 100 AS revenue, coalesce(sum(q), 0)::DOUBLE / 100 AS prev_revenue,
+  coalesce(sum(e), 0)::DOUBLE / 100 AS price_effect, coalesce(sum(r - q - e), 0)::DOUBLE / 100 AS volume_effect,
+  coalesce(sum(r) FILTER (q IS NULL), 0)::DOUBLE / 100 AS gained, coalesce(-sum(q) FILTER (r IS NULL), 0)::DOUBLE / 100 AS lost
+FROM effects GROUP BY ALL"""
+
+QUARANTINE_RECORDS_SQL = """WITH lines AS (SELECT source_path, id, unnest(products) AS line FROM cart_feed),
+faults AS (
+  SELECT 'products' AS domain, source_path, id, NULL::BIGINT AS product_id, 'id' AS reason FROM product_feed WHERE TRY_CAST(id AS INT) IS NULL
+  UNION ALL SELECT 'products', source_path, id, NULL, 'price' FROM product_feed WHERE price IS NULL OR isnan(price) OR price < 0
+  UNION ALL SELECT 'users', source_path, id, NULL, 'id' FROM user_feed WHERE TRY_CAST(id AS INT) IS NULL
+  UNION ALL SELECT 'carts', source_path, id, NULL, 'id' FROM cart_feed WHERE TRY_CAST(id AS INT) IS NULL
+  UNION ALL SELECT 'carts', source_path, id, NULL, 'userId' FROM cart_feed WHERE TRY_CAST(userId AS INT) IS NULL
+  UNION ALL SELECT 'carts', source_path, id, line.productId, 'productId' FROM lines WHERE TRY_CAST(line.productId AS INT) IS NULL
+  UNION ALL SELECT 'carts', source_path, id, line.productId, 'quantity' FROM lines
+    WHERE coalesce(line.quantity, 0) NOT BETWEEN 1 AND 2147483647)
+SELECT domain, source_path, id, product_id, reason, count(*) AS n_records FROM faults GROUP BY ALL"""

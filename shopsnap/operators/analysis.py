@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from shopsnap.functions.exact import money, round2
 from shopsnap.functions.hashing import record_hash
 from shopsnap.functions.text import as_int
+from shopsnap.operators.silver import usable_price
 from shopsnap.schemas import domain_spec
 
 CUSTOMER_STATE = ("full_name", "email", "email_is_valid", "city", "zipcode", "us_region", "latitude", "longitude", "phone")
@@ -92,7 +93,7 @@ def record_fates(records: DataFrame, domain: str) -> DataFrame:
     if domain == "carts":
         valid = valid & as_int("userId").isNotNull()
     if domain == "products":
-        valid = valid & F.coalesce(~F.isnan("price") & (F.col("price") >= 0), F.lit(False))
+        valid = valid & usable_price("price")
     contents = records.select(
         "snapshot_date", as_int("id").alias("id"), valid.alias("valid"), record_hash(domain_spec(domain).schema).alias("content")
     ).groupBy("snapshot_date", "id", "valid", "content").agg(F.count(F.lit(1)).alias("n"))

@@ -33,6 +33,10 @@ from shopsnap.functions.text import (
 from shopsnap.operators.latest import latest_per
 from shopsnap.schemas import table_spec
 
+# Stored quantities have 32 bits, and exact amounts 18 digits before the point.
+LARGEST_QUANTITY = (1 << 31) - 1
+LARGEST_PRICE = 1e18
+
 # Latest delivery first; among deliveries of the same time, the greatest cleaned
 # values win, compared column by column with NULLs lowest.  The order is total
 # on everything that reaches the output, so reruns pick the same row.
@@ -62,10 +66,16 @@ def flatten_products(bronze: DataFrame) -> DataFrame:
     )
 
 
+def usable_price(price: Column | str) -> Column:
+    """True for a number >= 0 that exact sums can hold; NULL, NaN and negative prices are not."""
+    p = F.col(price) if isinstance(price, str) else price
+    too_large = (p >= LARGEST_PRICE) & (p < float("inf"))
+    return F.coalesce(~F.isnan(p) & (p >= 0) & ~too_large, F.lit(False))
+
+
 def filter_valid_products(df: DataFrame) -> DataFrame:
-    """Non-NULL id and a price that is a number >= 0 (NaN is rejected)."""
-    p = F.col("price")
-    return df.filter(F.col("product_id").isNotNull() & p.isNotNull() & ~F.isnan(p) & (p >= 0))
+    """Rows with an id and a usable price."""
+    return df.filter(F.col("product_id").isNotNull() & usable_price("price"))
 
 
 def silver_products(bronze: DataFrame, now: dt.datetime) -> DataFrame:
@@ -122,10 +132,16 @@ def type_carts(bronze: DataFrame) -> DataFrame:
     ).filter(F.col("cart_id").isNotNull() & F.col("user_id").isNotNull())
 
 
+def storable_quantity(quantity: Column) -> Column:
+    """True for a positive number of units that fits in 32 bits."""
+    return (quantity > 0) & (quantity <= LARGEST_QUANTITY)
+
+
 def explode_cart_items(carts: DataFrame) -> DataFrame:
     """Valid lines (known product id, quantity > 0), one row per cart, product and snapshot.
 
-    A product listed twice in a cart is merged by summing its quantities.  The
+    A product listed twice in a cart is merged by summing its quantities.  Quantities
+    beyond 32 bits, merged ones included, are left out; the quarantine lists them.  The
     input is already clustered by (cart_id, snapshot_date), which also clusters
     this grouping, so the merge adds no shuffle.
     """
@@ -135,15 +151,11 @@ def explode_cart_items(carts: DataFrame) -> DataFrame:
         "cart_id", "user_id", "cart_date", "snapshot_date",
         as_int("line.productId").alias("product_id"),
         F.col("line.quantity").alias("quantity"),
-    ).filter(F.col("product_id").isNotNull() & (F.col("quantity") > 0))
+    ).filter(F.col("product_id").isNotNull() & storable_quantity(F.col("quantity")))
     merged = lines.groupBy("cart_id", "snapshot_date", "product_id", "user_id", "cart_date").agg(
         F.sum("quantity").alias("quantity")
     )
-    # Stored quantities have 32 bits; a larger one stops the load rather than dropping out of the units sold.
-    too_large = F.raise_error(F.concat(F.lit("quantity too large in cart "), F.col("cart_id").cast("string"))).cast("int")
-    return merged.withColumn(
-        "quantity", F.when(F.col("quantity") > (1 << 31) - 1, too_large).otherwise(F.col("quantity").try_cast("int"))
-    )
+    return merged.where(storable_quantity(F.col("quantity"))).withColumn("quantity", F.col("quantity").try_cast("int"))
 
 
 def silver_cart_items(bronze: DataFrame, now: dt.datetime) -> DataFrame:

@@ -162,7 +162,8 @@ class Warehouse:
         return df
 
     # -- staging ---------------------------------------------------------------------
-    def _stage(self, df: DataFrame, label: str) -> tuple[DataFrame, str]:
+    def stage(self, df: DataFrame, label: str) -> tuple[DataFrame, str]:
+        """Write rows to a new folder of their own; returns them as stored, and the folder."""
         path = f"{self.root}/_staging/{label}-{uuid.uuid4().hex[:12]}"
         df.write.mode("errorifexists").parquet(path)
         return self.spark.read.schema(df.schema).parquet(path), path
@@ -253,7 +254,7 @@ class Warehouse:
         keys = list(spec.keys)
         if not self.exists(layer, name):
             return self._create(self._conform(df, spec), spec, check_keys=False)
-        staged, stage_path = self._stage(self._conform(df, spec), f"{layer}-{name}")
+        staged, stage_path = self.stage(self._conform(df, spec), f"{layer}-{name}")
         try:
             touched = self._touched(staged, spec)
             if not touched:
@@ -264,11 +265,11 @@ class Warehouse:
                 self._write_new(new, spec, "append")
                 return touched
             # On a branch, copy on write only the partitions that gain rows.
-            added, added_path = self._stage(new, f"{layer}-{name}-added")
+            added, added_path = self.stage(new, f"{layer}-{name}-added")
             try:
                 changed = self._touched(added, spec)
                 if changed:
-                    merged, merged_path = self._stage(
+                    merged, merged_path = self.stage(
                         self.read(layer, name, changed).unionByName(added), f"{layer}-{name}-merged")
                     # Kept if the overwrite fails: it may then be the only full copy.
                     self._replace_partitions(merged, spec)
@@ -295,7 +296,7 @@ class Warehouse:
                 written = self._read_dir(spec, self._dir(spec, self.branch))
                 self._log_changes(self._count_changes(written, None, spec), spec, batch_id)
             return created
-        staged, stage_path = self._stage(self._conform(df, spec), f"{layer}-{name}")
+        staged, stage_path = self.stage(self._conform(df, spec), f"{layer}-{name}")
         try:
             touched = self._checked_partitions(staged, spec)
             if not touched:
@@ -303,7 +304,7 @@ class Warehouse:
             target = self.read(layer, name, touched)
             counts = self._count_changes(staged, target, spec) if log else []
             kept = target.join(staged.select(*keys), keys, "left_anti")
-            merged, merged_path = self._stage(kept.unionByName(staged), f"{layer}-{name}-merged")
+            merged, merged_path = self.stage(kept.unionByName(staged), f"{layer}-{name}-merged")
             # Kept if the overwrite fails: it may then be the only full copy.
             self._replace_partitions(merged, spec)
             fs.delete_own(self.spark, merged_path)
@@ -343,7 +344,7 @@ class Warehouse:
         if not counts:
             return 0
         held = stored.where(part.isin([*counts])) if spec.partition_by else stored
-        staged, path = self._stage(change(held), f"{layer}-{name}-rewritten")
+        staged, path = self.stage(change(held), f"{layer}-{name}-rewritten")
         # Kept if the overwrite fails: it may then be the only full copy.
         if spec.partition_by:
             self._replace_partitions(staged, spec)

@@ -7,14 +7,17 @@ import random
 import pytest
 
 from compare import diff, duck
-from shopsnap.jobs import analysis, analysis_sql, landing_sql, versions, versions_sql
+from shopsnap.jobs import analysis, analysis_sql, landing_sql, operations, versions, versions_sql
 from shopsnap.operators.accounts import link_accounts
+from shopsnap.operators.drivers import revenue_change_drivers
 from shopsnap.operators.outages import api_outages
 from shopsnap.operators.prices import suspicious_prices
 from shopsnap.sources import versions as v
 
 CASES = {
     "customer_reach": (analysis.customer_reach, analysis_sql.CUSTOMER_REACH_SQL),
+    "quarantine_records": (operations.quarantine_records, analysis_sql.QUARANTINE_RECORDS_SQL),
+    "revenue_change_drivers": (analysis.revenue_change_drivers, analysis_sql.REVENUE_CHANGE_DRIVERS_SQL),
     "suspicious_prices": (analysis.suspicious_prices, analysis_sql.SUSPICIOUS_PRICES_SQL),
     "cart_changes": (analysis.cart_changes, analysis_sql.CART_CHANGES_SQL),
     "api_outages": (analysis.api_outages, landing_sql.API_OUTAGES_SQL),
@@ -45,6 +48,19 @@ def test_misprints_stand_out_but_rises_do_not(spark):
     assert {tuple(r) for r in found.collect()} == {(1, weeks[5], 100.0, 10.0, 0.0), (5, weeks[0], 1.0, 10.0, 0.0)}
 
 
+def test_change_in_revenue_is_split_without_losing_a_cent(spark):
+    rows = [  # category, month, product, units, revenue
+        ("toys", "2024-01", 1, 3, 10.00), ("toys", "2024-01", 2, 1, 5.00), ("toys", "2024-03", 1, 2, 8.00),
+        ("toys", "2024-03", 3, 1, 7.00), ("toys", "2024-04", 9, 1, None), (None, "2024-01", 4, 8, 0.04),
+        (None, "2024-02", 4, 1, 0.00), ("once", "2024-01", 5, 1, 1.00),
+    ]
+    fact = spark.createDataFrame(rows, "category string, snapshot_month string, product_id int, quantity int, line_revenue double")
+    assert {tuple(r) for r in revenue_change_drivers(fact).collect()} == {
+        ("toys", "2024-03", 15.0, 15.0, 1.33, -3.33, 7.0, -5.0),  # 8 - 2 * 10 / 3
+        (None, "2024-02", 0.0, 0.04, -0.01, -0.03, 0.0, 0.0),  # half a cent is rounded away from zero
+    }
+
+
 def test_outages_last_until_the_next_success(spark):
     day, d1, d2 = 86_400_000, dt.date(2024, 1, 7), dt.date(2024, 1, 14)
     ok, no = (200, "application/json", '[{"id": 1}]'), (503, None, None)

@@ -21,15 +21,14 @@ def test_large_prices_keep_their_revenue(spark):
         df.select(times2("quantity", F.lit(1e19))).collect()
 
 
-def test_merged_quantity_beyond_32_bits_stops_the_load(spark):
+def test_merged_quantity_beyond_32_bits_is_left_out(spark):
     line = {"productId": 1, "quantity": 2**31 - 1}
     schema = ("cart_id int, user_id int, cart_date date, snapshot_date date, "
               "products array<struct<productId: bigint, quantity: bigint>>")
     day = dt.date(2024, 1, 7)
     one, two = (spark.createDataFrame([(1, 1, day, day, [line] * n)], schema) for n in (1, 2))
     assert explode_cart_items(one).first()["quantity"] == 2**31 - 1
-    with pytest.raises(Exception, match="quantity too large in cart 1"):
-        explode_cart_items(two).collect()
+    assert explode_cart_items(two).isEmpty()
 
 
 def test_raw_integers_may_have_a_point_but_arrays_no_tail(spark):
