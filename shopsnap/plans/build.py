@@ -25,7 +25,7 @@ from shopsnap.plans.guard import exclusive_run
 from shopsnap.schemas import DOMAINS, domain_spec
 from shopsnap.sources import fs
 from shopsnap.sources.erased import without_erased
-from shopsnap.sources.raw import read_raw_json
+from shopsnap.sources.raw import parse_objects, read_objects, records_of, set_aside_detail
 from shopsnap.sources.tables import Warehouse
 from shopsnap.sources.zone import DEFAULT_ROOT, list_objects, raw_zone_readiness
 
@@ -90,9 +90,24 @@ def bronze_ingest_raw(
     reason they were set aside.  Returns the
     touched snapshot dates.
     """
-    records, rejected = read_raw_json(warehouse.spark, raw_root, domain, glob, detail=True)
-    rejected.withColumn("_batch_id", F.lit(batch_id)).write.mode("append").parquet(set_aside_path(warehouse))
-    return bronze_ingest(warehouse, domain, records, now, batch_id)
+    objects = read_objects(warehouse.spark, f"{raw_root.rstrip('/')}/{domain}", glob)
+    return load_objects(warehouse, domain, objects, now, batch_id)
+
+
+def load_objects(warehouse: Warehouse, domain: str, objects: DataFrame, now: dt.datetime, batch_id: str) -> list:
+    """Log the unreadable ones of a domain's objects and load the others insert-only; returns the touched snapshot dates.
+
+    Objects are read and parsed once and kept as columns while both outputs are written.
+    """
+    parsed = parse_objects(objects, domain)
+    slim = parsed.withColumn("text", F.when(~F.col("readable"), F.col("text")))
+    stored, staged = warehouse.stage(slim, f"raw-{domain}")
+    try:
+        rejected = set_aside_detail(stored, F.lit(domain), f"{domain}/").withColumn("_batch_id", F.lit(batch_id))
+        rejected.write.mode("append").parquet(set_aside_path(warehouse))
+        return bronze_ingest(warehouse, domain, records_of(stored, domain, f"{domain}/"), now, batch_id)
+    finally:
+        fs.delete_own(warehouse.spark, staged)
 
 
 def run_full_build_from_raw(

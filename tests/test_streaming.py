@@ -3,10 +3,11 @@
 import datetime as dt
 import json
 import os
+import re
 import tempfile
 
 from shopsnap.sources.tables import Warehouse
-from shopsnap.streaming.payload_dedupe import dedupe_payload_stream
+from shopsnap.streaming.payload_dedupe import KEPT, dedupe_payload_stream, kept_payloads
 from shopsnap.streaming.raw_stream import stream_bronze
 
 NOW = dt.datetime(2024, 7, 1, tzinfo=dt.timezone.utc)
@@ -69,3 +70,15 @@ def _dedupe(spark, arrivals):
               .option("recursiveFileLookup", "true").parquet(src))
     dedupe_payload_stream(stream, out, ck).awaitTermination()
     return sorted((json.loads(r.body)[0]["k"], (r.ingestion_ts - BASE_MS) // DAY_MS) for r in spark.read.parquet(out).collect())
+
+
+def test_payload_dedupe_reads_only_the_snapshots_of_a_batch(spark):
+    out = tempfile.mkdtemp(prefix="kept-")
+    rows = [("carts", dt.date(2024, 1, 7), 1, "a", "[]"), ("carts", dt.date(2024, 1, 14), 2, "b", "[]"), ("carts", None, 3, "c", "[]")]
+    spark.createDataFrame(rows, KEPT).write.mode("append").partitionBy("snapshot_date").parquet(out)
+    one = kept_payloads(spark, out, [dt.date(2024, 1, 14)])
+    assert [r.body_sha256 for r in one.collect()] == ["b"]
+    assert re.search(r"PartitionFilters: \[[^]]*snapshot_date", one._jdf.queryExecution().explainString(
+        spark._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted")))
+    assert {r.body_sha256 for r in kept_payloads(spark, out, [None, dt.date(2024, 1, 7)]).collect()} == {"a", "c"}
+    assert kept_payloads(spark, out).count() == 3
