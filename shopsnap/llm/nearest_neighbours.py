@@ -1,9 +1,9 @@
 """Approximate nearest neighbours by inner product with a forest of sorted hash strings.
 
-Each tree gives every vector a string of bits, one for each random plane: on which side of it the vector
-lies. A tree is the sorted array of these strings. A query descends to the vectors that share the longest
-prefix with its own string; then all trees ascend together, one bit at a time, until enough
-candidates lie under the prefixes. Their exact products are compared in double precision.
+Each tree turns the space its own way several times, and writes down which axis a vector lies closest to, and on
+which side: the letters of its string. A tree is the sorted array of these strings. A query descends to the vectors that
+share the longest prefix with its own string; then all trees ascend together, one letter at a time, until enough
+candidates lie under the prefixes. Only their products are worked out, and the best are compared in double precision.
 
 The vectors are searched in blocks, each with a forest of its own, and the best of all blocks are merged. Equal
 vectors count once per block with their smallest ids, so any number of copies is found in order.
@@ -21,10 +21,11 @@ from pyspark.sql import functions as F
 
 from shopsnap.llm.frames import stored
 
-TREES = 48
-BITS = 32
+TREES = 56
+#: Letters in a string, and axes that a letter chooses from: twice as many letters fit in its bits.
+LETTERS, AXES, BITS = 3, 64, 7
 #: A query ascends until this share of a block is expected under its prefixes, and at least so many vectors.
-SHARE, LEAST = 0.6, 2000
+SHARE, LEAST = 0.05, 2000
 #: Vectors and queries in a block, on average.
 BLOCK, QUERIES = 50_000, 2_000
 
@@ -33,30 +34,37 @@ class Forest:
     """Sorted hash strings of some vectors."""
 
     def __init__(self, vectors: np.ndarray):
-        self.vectors = vectors
-        self.planes = np.random.default_rng(17).standard_normal((vectors.shape[1], TREES * BITS)).astype(np.float32)
-        strings = self.strings(vectors)
-        self.order = np.argsort(strings, axis=0, kind="stable").T
-        self.sorted = np.take_along_axis(strings, self.order.T, 0).T
+        self.count = len(vectors)
+        draw, size = np.random.default_rng(17), vectors.shape[1] + 1
+        turns = [np.linalg.qr(draw.standard_normal((size, size)))[0][:, :AXES] for _ in range(TREES * LETTERS)]
+        self.turns = np.stack(turns).astype(np.float32)
+        # One more coordinate makes all vectors equally long, so that the nearest direction has the largest product.
+        squares = (vectors**2).sum(1)
+        strings = self.strings(np.column_stack([vectors, np.sqrt(squares.max(initial=0) - squares)]))
+        self.order = np.argsort(strings, axis=1, kind="stable").astype(np.int32)
+        self.sorted = np.take_along_axis(strings, self.order, 1)
 
     def strings(self, vectors: np.ndarray) -> np.ndarray:
-        """The hash strings as numbers, a column for each tree."""
-        weights = (np.uint64(1) << np.arange(BITS, dtype=np.uint64)[::-1])
-        parts = [vectors[k : k + 4096] for k in range(0, max(1, len(vectors)), 4096)]
-        sides = ((part.astype(np.float32) @ self.planes > 0).reshape(-1, TREES, BITS) for part in parts)
-        return np.concatenate([side @ weights for side in sides])
+        """The hash strings as numbers, a row for each tree."""
+        vectors, strings = vectors.astype(np.float32), np.zeros((TREES, len(vectors)), np.uint32)
+        for k, turn in enumerate(self.turns):
+            places = vectors @ turn
+            axis = np.abs(places).argmax(1)
+            side = np.take_along_axis(places, axis[:, None], 1)[:, 0] > 0
+            strings[k // LETTERS] = (strings[k // LETTERS] << BITS) + 2 * axis + side
+        return strings
 
     def candidates(self, queries: np.ndarray):
         """For each query, which vectors lie under its prefixes."""
-        strings = self.strings(queries).T
-        count, wanted = len(self.vectors), max(LEAST, SHARE * len(self.vectors))
+        strings = self.strings(np.column_stack([queries, np.zeros(len(queries))]))
+        count, wanted = self.count, max(LEAST, SHARE * self.count)
         low, high = np.zeros(strings.shape, np.int64), np.full(strings.shape, count)
         open_ = np.ones(len(queries), bool)
-        for free in range(BITS):
-            mask = np.uint64((1 << free) - 1)
+        for free in range(0, LETTERS * BITS, BITS):
+            rest = np.uint32((1 << free) - 1)
             a, b = (
                 np.stack([np.searchsorted(tree, own, side) for tree, own in zip(self.sorted, edge)])
-                for edge, side in ((strings & ~mask, "left"), (strings | mask, "right"))
+                for edge, side in ((strings & ~rest, "left"), (strings | rest, "right"))
             )
             expected = count * (1 - np.prod(1 - (b - a) / count, axis=0))
             reached = open_ & (expected >= min(wanted, count))
@@ -72,13 +80,12 @@ class Forest:
 def search_block(ids: list[np.ndarray], vectors: np.ndarray, query_ids: np.ndarray, queries: np.ndarray, k: int):
     """Rows (query id, id, score) with the ``k`` best of a block for each query; ``ids`` are those of each vector."""
     forest = Forest(vectors)
-    lengths = np.linalg.norm(vectors, axis=1)
-    for start in range(0, len(queries), 64):
-        some = queries[start : start + 64]
-        rough = some.astype(np.float32) @ vectors.astype(np.float32).T
+    lengths, short = np.linalg.norm(vectors, axis=1), vectors.astype(np.float32)
+    for start in range(0, len(queries), 512):
+        some = queries[start : start + 512]
         for row, under in enumerate(forest.candidates(some)):
             found = np.flatnonzero(under)
-            scores = rough[row, found]
+            scores = short[found] @ some[row].astype(np.float32)
             # Own copies may fill one place, and rounding may change the order near the last.
             last = np.partition(-scores, min(k, len(scores) - 1))[min(k, len(scores) - 1)]
             slack = 1e-5 * np.linalg.norm(some[row]) * lengths[found]
