@@ -3,7 +3,8 @@
 A text is split by a pattern and each distinct piece is encoded once. Pieces of similar length fill a
 padded matrix, one a row. In every round each row merges its leftmost pair of lowest rank; ranks come
 from a hashed table of id pairs, and the freed cell is closed up. A row is done when no pair has a rank.
-Null and empty texts have no ids. The longest piece costs time in proportion to its squared length.
+Null and empty texts have no ids. Pieces of thousands of bytes, for which a round per merge would take too long, are merged
+in the same order from a heap of their pairs.
 """
 
 from __future__ import annotations
@@ -11,6 +12,7 @@ from __future__ import annotations
 import base64
 import os
 from functools import cache
+from heapq import heappop, heappush
 
 import numpy as np
 import pyarrow as pa
@@ -24,6 +26,8 @@ from shopsnap.llm.words import HashTable, gather, slices
 
 _NONE = np.int64(1 << 40)
 _CELLS = 1 << 20
+#: Bytes from which a piece is merged from a heap.
+LONG = 4096
 
 
 class BytePairs(PieceEncoder):
@@ -38,6 +42,7 @@ class BytePairs(PieceEncoder):
             for k in range(1, len(token))
             if token[:k] in ranks and token[k:] in ranks
         }
+        self.pair_ranks = pairs
         self.pairs = HashTable(np.array([*pairs], np.uint64), np.array([*pairs.values()], np.int64), _NONE)
         tokens = [b""] * (max(ranks.values()) + 1)
         for token, rank in ranks.items():
@@ -75,6 +80,34 @@ class BytePairs(PieceEncoder):
         done[rows, : ids.shape[1]] = ids
         return done
 
+    def merge_long(self, ids: np.ndarray) -> np.ndarray:
+        """The final ids of one long piece: always the leftmost pair of lowest rank is merged next."""
+        count, ranks = len(ids), self._rank(ids[:-1], ids[1:])
+        at = np.flatnonzero(ranks != _NONE)
+        heap = np.sort(ranks[at] * count + at).tolist()
+        ids, before, after = ids.tolist(), [*range(-1, count - 1)], [*range(1, count + 1)]
+
+        def rank(left: int) -> int | None:
+            """The rank of the pair that begins in this cell, if it has one."""
+            if left < 0 or ids[left] < 0 or after[left] == count:
+                return None
+            return self.pair_ranks.get((ids[left] << 32) + ids[after[left]] + 1)
+
+        while heap:
+            best, at = divmod(heappop(heap), count)
+            if rank(at) != best:  # merged or changed since
+                continue
+            gone = after[at]
+            ids[at], ids[gone], after[at] = best, -1, after[gone]
+            if after[at] < count:
+                before[after[at]] = at
+            for left in (before[at], at):
+                new = rank(left)
+                if new is not None:
+                    heappush(heap, new * count + left)
+        ids = np.array(ids)
+        return ids[ids >= 0]
+
     def encode_pieces(self, pieces: list[str]) -> tuple[np.ndarray, np.ndarray]:
         pieces = [piece.encode() for piece in pieces]
         sizes = np.array([*map(len, pieces)])
@@ -84,6 +117,12 @@ class BytePairs(PieceEncoder):
         counts, found = np.zeros(len(pieces), np.int64), []
         order = np.argsort(width, kind="stable")
         for group in np.split(order, np.flatnonzero(np.diff(width[order])) + 1):
+            if width[group[0]] > LONG:
+                for piece in group:
+                    ids = self.merge_long(data[starts[piece] : starts[piece] + sizes[piece]])
+                    counts[piece] = len(ids)
+                    found.append(ids.astype(np.int32))
+                continue
             step = max(1, _CELLS // int(width[group[0]]))
             for rows in (group[k : k + step] for k in range(0, len(group), step)):
                 cells = np.arange(sizes[rows].max())

@@ -8,6 +8,7 @@ at once, from the class of each character.
 from __future__ import annotations
 
 from functools import cache
+from hashlib import blake2b
 
 import numpy as np
 import regex
@@ -16,6 +17,8 @@ from shopsnap.llm.words import gather, mix, powers
 
 #: Distinct pieces that a worker remembers before it starts afresh.
 REMEMBERED = 1_000_000
+#: Pieces of more characters are known by a digest: long ones can be made up to share a sum of powers.
+SUMMED = 128
 CONTRACTIONS = ("s", "t", "re", "ve", "m", "ll", "d")
 SPACE, LETTER, NUMBER, OTHER = range(4)
 _CODE = np.random.default_rng(13).integers(1, 1 << 63, 1 << 16, dtype=np.uint64)
@@ -89,6 +92,9 @@ class PieceEncoder:
         sums = np.zeros(len(chars) + 1, np.uint64)
         np.cumsum((_CODE[chars & 0xFFFF] + (chars >> 16)) * up[: len(chars)], out=sums[1:])
         keys = mix((sums[ends] - sums[starts]) * down[starts] + (ends - starts).astype(np.uint64))
+        for k in np.flatnonzero(ends - starts > SUMMED):
+            piece = text[starts[k] : ends[k]].encode()
+            keys[k] = int.from_bytes(blake2b(piece, digest_size=8).digest(), "little")
         keys, at, which = np.unique(keys, return_index=True, return_inverse=True)
         place, known = self._find(keys)
         if not known.all():

@@ -3,12 +3,14 @@
 The personal data, insults and damaged texts below are made up for the tests.
 """
 
+import base64
 import os
 import random
 from collections import Counter
 
 import numpy as np
 import pytest
+import tiktoken
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
@@ -148,6 +150,38 @@ def test_neighbours_match_brute_force_and_skip_odd_vectors(spark):
     assert [(r.query_id, r.rank, r.vec_id) for r in got] == want
 
 
+def test_forest_finds_neighbours_among_few_candidates():
+    draw = np.random.default_rng(6)
+    for scale in (np.ones((12_000, 1)), np.exp(0.1 * draw.standard_normal((12_000, 1)))):
+        x = draw.standard_normal((12_000, 48))
+        x *= scale / np.linalg.norm(x, axis=1, keepdims=True)
+        asked = np.arange(0, len(x), 100)
+        under = np.array([*nearest_neighbours.Forest(x).candidates(x[asked])])
+        products = x[asked] @ x.T
+        products[np.arange(len(asked)), asked] = -np.inf
+        nearest = np.argsort(-products, axis=1)[:, :20]
+        assert np.take_along_axis(under, nearest, 1).mean() >= 0.9 and under.mean() < 0.6
+        found = nearest_neighbours.search_block([np.array([k]) for k in range(len(x))], x, asked, x[asked], 20)
+        assert len({(q, i) for q, i, _ in found} & {(q, i) for q, row in zip(asked.tolist(), nearest.tolist()) for i in row}) >= 0.9 * nearest.size
+
+
+def test_long_words_match_the_library_and_are_told_apart():
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken"), "rb") as file:
+        lines = file.read()
+    ranks = {base64.b64decode(a): int(b) for a, b in (x.split() for x in lines.splitlines() if x)}
+    library = tiktoken.Encoding("letters", pat_str=r"\p{L}+", mergeable_ranks=ranks, special_tokens={})
+    rng, ours = random.Random(3), byte_pairs.BytePairs(lines)
+    # Two made-up words whose letters change places wherever the number of ones in the place is odd or even.
+    twins = ["".join("ab"[(k.bit_count() + odd) % 2] for k in range(4096)) for odd in (0, 1)]
+    words = [*twins, "a" * 9000, "".join(rng.choices("etaoinshrdlu", k=20_000)), "".join(rng.choices("заявленибйé", k=6000))]
+    data = [w.encode() for w in words]
+    ids, offsets = ours.encode(np.frombuffer(b"".join(data), np.uint8), np.cumsum([0, *map(len, data)]))
+    assert [ids[a:b].tolist() for a, b in zip(offsets, offsets[1:])] == [library.encode(w) for w in words]
+    huge = np.frombuffer("".join(rng.choices("etaoinshrdlu", k=1_000_000)).encode(), np.uint8)
+    ids, offsets = ours.encode(huge, np.array([0, len(huge)]))
+    assert ours.decode(ids.astype(np.int64), offsets)[0].tobytes() == huge.tobytes()
+
+
 def test_byte_pairs_decode_to_the_text(docs, texts):
     ranks = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
     rows = byte_pairs.decode_ids(byte_pairs.encode_texts(docs, ranks), ranks).collect()
