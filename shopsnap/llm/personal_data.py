@@ -33,6 +33,8 @@ KINDS = ("email", "ip", "card", "phone", "url", "account")
 SCHEMES = ("http://", "https://", "ftp://")
 #: Words that introduce a credential, and those that introduce the number of an account or a document.
 SECRETS = ("api_key", "apikey", "passwd", "password", "pwd", "secret", "token", "username")
+#: Those that plain prose uses with a colon as well; a bare word of letters after it is no credential.
+PROSE = ("secret", "token")
 NUMBERED = ("account", "acct", "iban", "passport", "ssn")
 
 _LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
@@ -83,7 +85,11 @@ def _account(text: str, cue: str, at: int) -> tuple[int, int] | None:
     """The span of the value that a cue introduces; ``at`` is where the cue ends."""
     if cue.lower() in SECRETS:
         item = _SECRET.match(text, at)
-        return item.span(item.lastindex) if item else None
+        if not item:
+            return None
+        start, end = item.span(item.lastindex)
+        prose = cue.lower() in PROSE and item.lastindex == 3 and "=" not in text[at:start] and text[start:end].isalpha()
+        return None if prose else (start, end)
     if (item := _IBAN.match(text, at)) and (end := _iban_end(text, *item.span(1))):
         return item.start(1), end
     if (item := _NUMBER.match(text, at)) and sum(c.isdigit() for c in item[1]) >= 6:

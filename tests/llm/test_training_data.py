@@ -111,6 +111,10 @@ def test_personal_data_is_found_and_masked(spark):
     ('{"password": "two words", "n": 1}', "two words"),
     ("secret=a,b!c", "a,b!c"),
     ("an account of 12 people, no password needed", None),
+    ("The secret: patience.", None),
+    ("Token: a unit of text", None),
+    ("token: x7f3kq", "x7f3kq"),
+    ("secret = hunter", "hunter"),
 ])
 def test_each_cue_has_its_values(text, value):
     assert [text[a:b] for a, b in personal_data.find_spans(text)["account"]] == ([value] if value else [])
