@@ -8,7 +8,9 @@ import duckdb
 import pytest
 from pyspark.sql import functions as F
 
+from feeds import cart, frame
 from shopsnap.jobs import builds, landing
+from shopsnap.plans import backfill
 
 
 @pytest.fixture(scope="module")
@@ -74,6 +76,15 @@ def test_backfill_build_is_healthy_and_grows_carts(spark, sf001):
     assert weekly.filter(F.col("snapshot_date") > dt.date(2024, 6, 30)).count() == 0
 
 
+def test_backfill_leaves_its_places_to_carts_that_silver_can_take(spark):
+    day = "2024-06-30"
+    unusable = [cart(2**40 + n, 1, day, [(1, 1)]) for n in range(7)] + [cart(99, 1, day, [(1, 0)]), cart(98, None, day, [(1, 1)])]
+    carts = frame(spark, "carts", unusable + [cart(5, 1, day, [(1, 2)]), cart(4, 1, day, [(1, 3), (None, 1)])])
+    current = backfill.current_state(carts, "carts", dt.date(2024, 6, 30))
+    history = backfill.backfill_domain(current, "carts", dt.date(2024, 6, 30), 2, 7)
+    assert {(r.week_no, r.id) for r in history.collect()} == {(1, 5), (1, 4), (2, 5), (2, 4)}
+
+
 def test_silver_change_log_accounts_for_every_key(spark, data_root):
     folder = os.path.join(data_root, "sf0.001")
     log = builds.silver_change_log(spark, folder).cache()
