@@ -60,7 +60,7 @@ def _silver_job(spark: SparkSession, data_dir: str, name: str, now: dt.datetime)
         "cart_items": lambda: layers.silver_cart_items,
         "carts": lambda: layers.silver_carts,
     }[name]()
-    wh.upsert(source, "silver", name)
+    wh.upsert(source, "silver", name, dealt=True)
     return wh.read("silver", name)
 
 

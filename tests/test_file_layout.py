@@ -5,6 +5,7 @@ import os
 from pathlib import Path
 
 from shopsnap.jobs.common import Layers
+from shopsnap.operators.latest import GROUPS_PER_PARTITION
 from shopsnap.sources.landing import land_raw
 from shopsnap.sources.tables import Warehouse
 
@@ -19,6 +20,17 @@ def test_partitions_are_not_scattered_over_all_tasks(spark, data_root, tmp_path)
     assert warehouse.read("silver", "users").count() == users.count()
 
 
+def test_a_layer_is_written_from_the_shuffle_that_finds_its_latest_rows(spark, data_root, tmp_path):
+    warehouse, layers = Warehouse(spark, str(tmp_path)), Layers(spark, os.path.join(data_root, "sf0.01"))
+    for layer, name, rows in (("bronze", "carts_raw", layers.bronze("carts")), ("silver", "carts", layers.silver_carts)):
+        plan = rows._jdf.queryExecution().executedPlan().toString()
+        assert plan.count("Exchange hashpartitioning") == 1
+        write = warehouse.insert_only if layer == "bronze" else warehouse.upsert
+        write(rows, layer, name, dealt=True)
+        folders = list(Path(warehouse.path(layer, name)).glob("snapshot_date=*"))
+        assert len(folders) > 20 and all(len(list(f.glob("*.parquet"))) <= GROUPS_PER_PARTITION for f in folders)
+
+
 def test_one_delivery_is_landed_by_several_tasks(spark, tmp_path):
     rows = [("users", dt.date(2024, 1, 7), 1704607200000, f'[{{"id": {k}}}]') for k in range(40)]
     payloads = spark.createDataFrame(rows, "domain string, snapshot_date date, ingestion_ts long, body string").repartition(4)
