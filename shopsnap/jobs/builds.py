@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -96,7 +97,11 @@ def silver_violations(spark: SparkSession, data_dir: str, now: dt.datetime = DEF
 def _gold_warehouse(spark: SparkSession, data_dir: str, now: dt.datetime):
     wh = fresh_warehouse(spark, "gold")
     layers = Layers(spark, data_dir, now)
-    counts = build.build_gold(wh, layers.silver_products, layers.silver_users, layers.silver_cart_items)
+    products = layers.silver_products.persist(StorageLevel.MEMORY_AND_DISK)  # three tables are built from it
+    try:
+        counts = build.build_gold(wh, products, layers.silver_users, layers.silver_cart_items)
+    finally:
+        products.unpersist()
     return wh, counts
 
 
