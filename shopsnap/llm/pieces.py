@@ -15,6 +15,8 @@ import regex
 
 from shopsnap.llm.words import gather, mix, powers
 
+#: Characters whose pieces are told apart at once, to save memory; only a single longer text makes it more.
+PART = 1 << 18
 #: Distinct pieces that a worker remembers before it starts afresh.
 REMEMBERED = 1_000_000
 #: Pieces of more characters are known by a digest: long ones can be made up to share a sum of powers.
@@ -27,7 +29,9 @@ _CODE = np.random.default_rng(13).integers(1, 1 << 63, 1 << 16, dtype=np.uint64)
 @cache
 def _classes() -> np.ndarray:
     """The class of each character."""
-    every = "".join(chr(c) if not 0xD800 <= c < 0xE000 else "!" for c in range(0x110000))
+    codes = np.arange(0x110000, dtype="<u4")
+    codes[0xD800:0xE000] = ord("!")
+    every = codes.tobytes().decode("utf-32-le")
     classes = np.full(len(every), OTHER, np.uint8)
     for kind, pattern in ((SPACE, r"\p{White_Space}+"), (LETTER, r"\p{L}+"), (NUMBER, r"\p{N}+")):
         for run in regex.finditer(pattern, every):
@@ -56,6 +60,20 @@ def piece_starts(chars: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return np.flatnonzero(starts[:-1])
 
 
+def piece_keys(chars: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where pieces begin in the joined characters of some texts, and a number for each that tells it from others."""
+    starts = piece_starts(chars, offsets)
+    ends = np.append(starts[1:], len(chars))
+    up, down = powers(len(chars).bit_length())
+    sums = np.zeros(len(chars) + 1, np.uint64)
+    np.cumsum((_CODE[chars & 0xFFFF] + (chars >> 16)) * up[: len(chars)], out=sums[1:])
+    keys = mix((sums[ends] - sums[starts]) * down[starts] + (ends - starts).astype(np.uint64))
+    for k in np.flatnonzero(ends - starts > SUMMED):
+        piece = chars[starts[k] : ends[k]].tobytes().decode("utf-32-le").encode()
+        keys[k] = int.from_bytes(blake2b(piece, digest_size=8).digest(), "little")
+    return starts, keys
+
+
 class PieceEncoder:
     """Encodes texts from the ids of their pieces; subclasses say what the ids of a piece are."""
 
@@ -86,15 +104,14 @@ class PieceEncoder:
         chars = np.frombuffer(text.encode("utf-32-le"), np.uint32)
         if len(chars) < len(data):
             offsets = np.concatenate(([0], np.cumsum((data & 0xC0) != 0x80)))[offsets]
-        starts = piece_starts(chars, offsets)
+        starts, keys, row = [], [], 0
+        while row < len(offsets) - 1:
+            end = max(row + 1, int(np.searchsorted(offsets, offsets[row] + PART, "right")) - 1)
+            first, found = piece_keys(chars[offsets[row] : offsets[end]], offsets[row : end + 1] - offsets[row])
+            starts.append(first + offsets[row]), keys.append(found)
+            row = end
+        starts, keys = np.concatenate(starts), np.concatenate(keys)
         ends = np.append(starts[1:], len(chars))
-        up, down = powers(len(chars).bit_length())
-        sums = np.zeros(len(chars) + 1, np.uint64)
-        np.cumsum((_CODE[chars & 0xFFFF] + (chars >> 16)) * up[: len(chars)], out=sums[1:])
-        keys = mix((sums[ends] - sums[starts]) * down[starts] + (ends - starts).astype(np.uint64))
-        for k in np.flatnonzero(ends - starts > SUMMED):
-            piece = text[starts[k] : ends[k]].encode()
-            keys[k] = int.from_bytes(blake2b(piece, digest_size=8).digest(), "little")
         keys, at, which = np.unique(keys, return_index=True, return_inverse=True)
         place, known = self._find(keys)
         if not known.all():

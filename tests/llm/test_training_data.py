@@ -6,6 +6,7 @@ The personal data, insults and damaged texts below are made up for the tests.
 import base64
 import os
 import random
+import tracemalloc
 from collections import Counter
 
 import numpy as np
@@ -16,6 +17,7 @@ from tokenizers import Tokenizer
 
 from shopsnap.llm import byte_pairs, language_model, mixing, near_duplicates, nearest_neighbours
 from shopsnap.llm import personal_data, quality, repeated_passages, token_files, toxicity
+from shopsnap.llm.pieces import PieceEncoder
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars int, score string"
 WORDS = [a + b for a in ("sta", "mer", "lo", "vin", "cour", "pel") for b in ("ne", "ling", "ta", "rd", "so", "é")]
@@ -251,3 +253,23 @@ def test_unigram_base_matches_counts(docs, texts):
     for row in language_model.score_texts(docs, model).collect():
         want = sum(np.log10((counts[w] + 1) / (total + len(counts) + 1)) for w in words[row.doc_id])
         assert np.isclose(row.base_score, want) and row.n_tokens == row.n_known == len(words[row.doc_id])
+
+
+def test_telling_pieces_apart_takes_little_memory():
+    """Many texts at once take no more than a few of them, and their ids stay the same."""
+
+    class Lengths(PieceEncoder):
+        def encode_pieces(self, pieces):
+            return np.array([*map(len, pieces)], np.int32), np.ones(len(pieces), np.int64)
+
+    texts = [f"text {k % 97} é, it's one of many  words\n" * 40 for k in range(1200)]
+    offsets = np.cumsum([0, *(len(t.encode()) for t in texts)])
+    data = np.frombuffer("".join(texts).encode(), np.uint8)
+    alone = [Lengths().encode(data[a:b], np.array([0, b - a]))[0] for a, b in zip(offsets[:5], offsets[1:6])]
+    tracemalloc.start()
+    ids, begins = Lengths().encode(data, offsets)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert ids.sum() == len("".join(texts)) and begins[-1] == len(ids)
+    assert all((ids[a:b] == one).all() for a, b, one in zip(begins, begins[1:], alone))
+    assert peak < 45 * len(data)
