@@ -251,21 +251,28 @@ def _linked_rows(docs: DataFrame, threshold: int, text: str) -> tuple[DataFrame,
     paths = classes.select("code", F.explode("nodes").alias("node"))
     mixed = paths.groupBy("node").agg(F.min("code").alias("low"), F.max("code").alias("high")).where("low != high")
     shared = paths.join(mixed, "node", "left_semi").select("code").distinct()
-    classes = classes.join(shared, "code", "left_semi")
-    classes = stored(rows.select("__row", F.col(quoted(text)).alias("__text")).join(classes, "__row"), "candidates", folder)
+    classes = stored(classes.join(shared, "code", "left_semi"), "classes", folder)
+    # Texts get the nodes of the first trees as they are collected, so they aren't shipped once more for those.
+    nodes, cut = _nodes(classes.select("code", "nodes", F.col("code").alias("root")), range(FIRST_TREES), folder)
+    placed = classes.join(nodes.groupBy("code").agg(F.collect_list("node").alias("first")), "code", "left")
+    classes = stored(rows.select("__row", F.col(quoted(text)).alias("__text")).join(placed, "__row"), "candidates", folder)
     bodies = classes.select("code", F.col("__text").alias("text"))
-    roots, links, large = classes.select("code", F.col("code").alias("root")), None, []
+    links, large = None, [cut]
 
     def joined(new: DataFrame) -> tuple[DataFrame, DataFrame]:
         new = stored(new, "links", folder)
         both = components(new if links is None else links.select(F.col("code").alias("a"), F.col("root").alias("b")).union(new), folder)
         return both, classes.select("code").join(both, "code", "left").select("code", F.coalesce("root", "code").alias("root"))
 
-    for trees in (range(FIRST_TREES), range(FIRST_TREES, TREES)):
-        nodes, cut = _nodes(classes.select("code", "nodes").join(roots, "code"), trees, folder)
-        large.append(cut)
-        texts = nodes.join(bodies, "code").repartition("node").sortWithinPartitions("node").select("node", "code", "root", "text")
-        links, roots = joined(texts.mapInArrow(_link(threshold), "a bigint, b bigint"))
+    def linked(texts: DataFrame) -> tuple[DataFrame, DataFrame]:
+        texts = texts.repartition("node").sortWithinPartitions("node").select("node", "code", "root", "text")
+        return joined(texts.mapInArrow(_link(threshold), "a bigint, b bigint"))
+
+    first = classes.select(F.explode("first").alias("node"), "code", F.col("code").alias("root"), F.col("__text").alias("text"))
+    links, roots = linked(first)
+    nodes, cut = _nodes(classes.select("code", "nodes").join(roots, "code"), range(FIRST_TREES, TREES), folder)
+    large.append(cut)
+    links, roots = linked(nodes.join(bodies, "code"))
     left = large[0].union(large[1]).join(roots, "code")
     mixed = left.groupBy("node").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low != high")
     left = left.join(mixed, "node", "left_semi").groupBy("code", "root").agg(F.max("size").alias("size"))
@@ -304,7 +311,8 @@ def drop_near_duplicates(docs: DataFrame, threshold: int = 85, key: str = "doc_i
     place = F.struct(F.col(quoted(key)).isNull(), quoted(key), "__row").alias("__place")
     placed = _grouped(rows.where("__size > 0").select("__row", "__size", "__code", place), links)
     first = placed.groupBy("__group").agg(F.min("__place").alias("__first"), F.count("*").alias("__rows")).where("__rows > 1")
-    spare = placed.join(first, "__group").where("__place != __first").select("__row")
+    # Once their numbers are stored, Spark knows when they are few enough to be sent to the texts, which then stay in place.
+    spare = stored(placed.join(first, "__group").where("__place != __first").select("__row"), "spare-rows")
     return rows.join(spare, "__row", "left_anti").select(*map(quoted, docs.columns))
 
 

@@ -79,6 +79,12 @@ def test_near_duplicates_match_all_pairs(docs, texts, empty):
     assert near_duplicates.drop_near_duplicates(empty).count() == 0
 
 
+def test_dropping_a_few_near_duplicates_leaves_texts_in_place(docs):
+    """The numbers of the rows to drop are sent to the texts, not both to a common place."""
+    plan = near_duplicates.drop_near_duplicates(docs)._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan and "hashpartitioning" not in plan
+
+
 def test_near_duplicates_on_one_template_are_all_found(spark):
     rng = random.Random(6)
     word = lambda: "".join(rng.choices("abcdefghij", k=9))
