@@ -27,6 +27,20 @@ def test_late_snapshot_refresh_equals_full_build(spark, sf001):
     assert _same_rows(late, builds.gold_sales_by_category_month(spark, sf001))
 
 
+def test_last_deliveries_are_split_off_without_shipping_records(spark):
+    rows = [cart(1, 1, "2024-01-07", [(1, 1)], hour=6), cart(1, 1, "2024-01-07", [(1, 2)], hour=9),
+            cart(2, 1, "2024-01-14", [(1, 1)], hour=6)]
+    feed, setting = frame(spark, "carts", rows), "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "-1")  # as for tables too large to be sent around
+    try:
+        early, last = builds._split_last_delivery({"carts": feed}, builds.DEFAULT_NOW)
+        assert "SortMergeJoin" not in early["carts"]._jdf.queryExecution().executedPlan().toString()
+        assert (early["carts"].count(), last["carts"].count()) == (1, 2)
+    finally:
+        spark.conf.set(setting, before)
+
+
 def test_health_counts_match_each_table_job(spark, sf001):
     report = {r.table_name: r for r in builds.table_health(spark, sf001).collect()}
     assert len(report) == 13 and all(r.ok and r.present for r in report.values())
