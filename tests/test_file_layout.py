@@ -6,7 +6,7 @@ from pathlib import Path
 
 from shopsnap.jobs.common import Layers
 from shopsnap.operators.latest import GROUPS_PER_PARTITION
-from shopsnap.sources.landing import land_raw
+from shopsnap.sources.landing import OBJECTS_PER_TASK, land_raw
 from shopsnap.sources.tables import Warehouse
 
 
@@ -38,3 +38,11 @@ def test_one_delivery_is_landed_by_several_tasks(spark, tmp_path):
     assert sorted(r.body for r in landed.collect()) == sorted(r[3] for r in rows)
     tasks = {f.name.split("-")[1] for f in (tmp_path / "zone").rglob("part-*.txt")}
     assert len(tasks) == 4
+
+
+def test_many_small_payloads_are_landed_by_several_tasks(spark, tmp_path):
+    rows = [("users", dt.date(2024, 1, 7), 1704607200000 + k, f'[{{"id": {k}}}]') for k in range(3 * OBJECTS_PER_TASK)]
+    payloads = spark.createDataFrame(rows, "domain string, snapshot_date date, ingestion_ts long, body string").coalesce(1)
+    landed = land_raw(payloads, str(tmp_path / "zone"))
+    assert sorted(r.body for r in landed.collect()) == sorted(r[3] for r in rows)
+    assert len({f.name.split("-")[1] for f in (tmp_path / "zone").rglob("part-*.txt")}) == 3
