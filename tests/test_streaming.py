@@ -6,9 +6,10 @@ import os
 import re
 import tempfile
 
+from shopsnap.sources.landing import write_objects
 from shopsnap.sources.tables import Warehouse
 from shopsnap.streaming.payload_dedupe import KEPT, dedupe_payload_stream, kept_payloads
-from shopsnap.streaming.raw_stream import stream_bronze
+from shopsnap.streaming.raw_stream import stream_bronze, stream_refresh
 
 NOW = dt.datetime(2024, 7, 1, tzinfo=dt.timezone.utc)
 DAY_MS = 86_400_000
@@ -41,6 +42,23 @@ def test_restart_reads_only_new_objects_and_adds_no_duplicates(spark):
     assert {r.snapshot_date for r in rows} == {dt.date(2024, 1, 7), dt.date(2023, 6, 25)}
 
 
+def test_refresh_keeps_arrivals_compressed_while_it_loads_them(spark, monkeypatch):
+    root, ck = tempfile.mkdtemp(prefix="raw-"), tempfile.mkdtemp(prefix="ck-")
+    wh, folders, stage = Warehouse(spark, tempfile.mkdtemp(prefix="wh-")), {}, Warehouse.stage
+
+    def noted(self, df, label):
+        stored, folders[label] = stage(self, df, label)
+        return stored, folders[label]
+
+    monkeypatch.setattr(Warehouse, "stage", noted)
+    payload = json.dumps([{"id": 1, "userId": 2, "date": "2024-01-05", "products": [{"productId": 3, "quantity": 2}]}])
+    rows = [("carts", dt.date(2024, 1, 7), 1704607200000, payload)]
+    write_objects(spark.createDataFrame(rows, "domain string, snapshot_date date, ingestion_ts long, body string"), root, "gzip")
+    stream_refresh(spark, root, wh, ck, NOW, glob="*.txt.gz", trigger="availableNow").awaitTermination()
+    assert [(r.cart_id, r.quantity) for r in wh.read("gold", "fact_cart_items").collect()] == [(1, 2)]
+    assert "arrivals" in folders and not os.path.exists(folders["arrivals"])
+
+
 def test_payload_dedupe_forgets_after_the_retention(spark):
     # A comes back once it arrives more than 30 days after it was kept.
     arrivals = [("A", 0), ("A", 10), ("B", 40), ("A", 45), ("C", 50), ("A", 55)]
