@@ -7,6 +7,7 @@ from pathlib import Path
 from shopsnap.jobs.common import Layers
 from shopsnap.operators.latest import GROUPS_PER_PARTITION
 from shopsnap.sources.landing import OBJECTS_PER_TASK, land_raw
+from shopsnap.sources.raw import empty_objects
 from shopsnap.sources.tables import Warehouse
 
 
@@ -46,3 +47,14 @@ def test_many_small_payloads_are_landed_by_several_tasks(spark, tmp_path):
     landed = land_raw(payloads, str(tmp_path / "zone"))
     assert sorted(r.body for r in landed.collect()) == sorted(r[3] for r in rows)
     assert len({f.name.split("-")[1] for f in (tmp_path / "zone").rglob("part-*.txt")}) == 3
+
+
+def test_empty_objects_are_found_at_every_depth(spark, tmp_path):
+    for k in range(300):
+        folder = tmp_path / f"snapshot_date=2024-01-07/ingestion_ts={k}"
+        folder.mkdir(parents=True)
+        (folder / "users.json").write_text("" if k % 100 == 0 else "[]")
+    (tmp_path / "top.json").touch()
+    (tmp_path / "_SUCCESS").touch()
+    found = [r.path for r in empty_objects(spark, str(tmp_path)).collect()]
+    assert sorted(found) == [*(f"snapshot_date=2024-01-07/ingestion_ts={k}/users.json" for k in (0, 100, 200)), "top.json"]
