@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from shopsnap.functions.exact import mean2, times2
+from shopsnap.jobs.common import load
 from shopsnap.operators.silver import explode_cart_items
 from shopsnap.sources.raw import parse_objects
 from shopsnap.sources.versions import VersionedTable
@@ -61,3 +62,20 @@ def test_lateness_does_not_depend_on_the_session_clock(spark):
             assert late_deliveries(listing, "root", now).first()["max_days_late"] == 1
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
+
+
+def test_tasks_after_a_shuffle_grow_with_the_data(spark, tmp_path):
+    spark.range(300_000).select(F.col("id"), F.sha2(F.col("id").cast("string"), 256).alias("text")).write.parquet(
+        str(tmp_path / "numbers.parquet"))
+    part = {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "200k",
+            "spark.sql.adaptive.coalescePartitions.parallelismFirst": "false",
+            "spark.sql.adaptive.coalescePartitions.minPartitionSize": "100k"}
+    before = {name: spark.conf.get(name, None) for name in part}
+    try:
+        for name, value in part.items():
+            spark.conf.set(name, value)
+        dealt = load(spark, str(tmp_path), "numbers").repartition("id")
+        assert dealt.rdd.getNumPartitions() > 3 * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    finally:
+        for name, value in before.items():
+            spark.conf.unset(name) if value is None else spark.conf.set(name, value)
